@@ -247,3 +247,119 @@ def feed_kind_daily(e: DataFrame) -> DataFrame:
         F.count(F.when(loc.isNull() | ~loc.isin("Bottle", "Breast"), 1)).alias("other"),
         (F.coalesce(F.sum("duration_us"), F.lit(0)) / F.lit(float(MINUTE_US))).alias("feed_minutes"),
     )
+
+
+# DuckDB SQL stating what the daily reports return, over the tables as views.
+def _sql(select: str) -> str:
+    from nestlog.operators.enrich import enriched_sql
+
+    return enriched_sql(select)
+
+
+DAILY_SLEEP_HOURS_SQL = _sql("""
+SELECT subject_id, start_date, coalesce(sum(duration_us), 0) / 3600000000.0 AS sleep_hours
+FROM e WHERE type = 'Sleep' GROUP BY 1, 2
+""")
+
+DAILY_SLEEP_COUNT_SQL = _sql("""
+SELECT subject_id, start_date, count(*) AS sleeps FROM e WHERE type = 'Sleep' GROUP BY 1, 2
+""")
+
+DAILY_FEED_COUNT_SQL = _sql("""
+SELECT subject_id, start_date, count(*) AS feeds FROM e WHERE type = 'Feed' GROUP BY 1, 2
+""")
+
+MEAN_SLEEP_BY_PERIOD_SQL = _sql("""
+SELECT subject_id, start_date, period,
+       CAST(sum(duration_us) / count(duration_us) AS DOUBLE) / 3600000000.0 AS mean_hours
+FROM e WHERE type = 'Sleep' GROUP BY 1, 2, 3
+""")
+
+DAILY_NIGHT_SHARE_SQL = _sql("""
+SELECT subject_id, start_date,
+       CASE WHEN sum(duration_us) <> 0
+            THEN CAST(coalesce(sum(duration_us) FILTER (WHERE period = 'Night'), 0) AS DOUBLE)
+                 / CAST(sum(duration_us) AS DOUBLE) END AS night_share
+FROM e WHERE type = 'Sleep' GROUP BY 1, 2
+""")
+
+HEADLINE_METRICS_SQL = _sql("""
+, days AS (
+  SELECT subject_id, start_date,
+         count(*) FILTER (WHERE type = 'Sleep') AS sleeps,
+         sum(duration_us) FILTER (WHERE type = 'Sleep') AS sleep_us,
+         sum(duration_us) FILTER (WHERE type = 'Sleep' AND period = 'Night') AS night_us,
+         count(*) FILTER (WHERE type = 'Feed') AS feeds
+  FROM e GROUP BY 1, 2
+)
+SELECT subject_id,
+  CAST(round_even(sum(coalesce(sleep_us, 0)) FILTER (WHERE sleeps > 0)
+       / count(*) FILTER (WHERE sleeps > 0) / 3600000000.0, 0) AS BIGINT) AS sleep_hours_per_day,
+  CAST(round_even(avg(sleeps) FILTER (WHERE sleeps > 0), 0) AS BIGINT) AS sleeps_per_day,
+  CAST(round_even(avg(CASE WHEN sleep_us <> 0 THEN CAST(coalesce(night_us, 0) AS DOUBLE) / sleep_us END)
+       FILTER (WHERE sleeps > 0) * 100, 0) AS BIGINT) AS night_sleep_pct,
+  CAST(round_even(avg(feeds) FILTER (WHERE feeds > 0), 0) AS BIGINT) AS feeds_per_day
+FROM days GROUP BY 1
+""")
+
+SUBJECT_SLEEP_SUMMARY_SQL = _sql("""
+SELECT subject_id, min(start_date) AS first_date, max(start_date) AS last_date,
+       count(DISTINCT start_date) FILTER (WHERE type = 'Sleep') AS sleep_days,
+       coalesce(sum(duration_us) FILTER (WHERE type = 'Sleep'), 0) / 3600000000.0 AS total_sleep_hours,
+       count(*) FILTER (WHERE type = 'Sleep') AS sleeps,
+       count(*) FILTER (WHERE type = 'Sleep' AND end_ts IS NULL) AS open_sleeps,
+       count(*) FILTER (WHERE type = 'Feed') AS feeds,
+       count(*) FILTER (WHERE type = 'Growth') AS growth_entries
+FROM e GROUP BY 1
+""")
+
+DAILY_ACTIVITY_PIVOT_SQL = _sql("""
+SELECT subject_id, start_date,
+  count(*) FILTER (WHERE type = 'Sleep') AS sleep, count(*) FILTER (WHERE type = 'Feed') AS feed,
+  count(*) FILTER (WHERE type = 'Diaper') AS diaper, count(*) FILTER (WHERE type = 'Growth') AS growth,
+  count(*) FILTER (WHERE type = 'Pump') AS pump, count(*) FILTER (WHERE type = 'Medicine') AS medicine,
+  count(*) FILTER (WHERE type = 'Temperature') AS temperature,
+  count(*) FILTER (WHERE type = 'Activity') AS activity,
+  count(*) FILTER (WHERE type IS NULL OR type NOT IN
+    ('Sleep', 'Feed', 'Diaper', 'Growth', 'Pump', 'Medicine', 'Temperature', 'Activity')) AS other
+FROM e GROUP BY 1, 2
+""")
+
+LONGEST_SLEEP_STRETCH_SQL = _sql("""
+SELECT subject_id, start_date, max(duration_us) / 3600000000.0 AS longest_hours,
+       CASE WHEN bool_or(period = 'Night' AND duration_us = mx) THEN 'Night' ELSE 'Day' END AS period
+FROM (SELECT *, max(duration_us) OVER (PARTITION BY subject_id, start_date) AS mx
+      FROM e WHERE type = 'Sleep' AND duration_us IS NOT NULL) GROUP BY 1, 2
+""")
+
+DAILY_BOTTLE_VOLUME_SQL = _sql("""
+SELECT subject_id, start_date, count(*) AS bottles,
+  CAST(coalesce(sum(CAST(regexp_extract(end_condition, '^([0-9]+)ml$', 1) AS BIGINT))
+       FILTER (WHERE regexp_full_match(end_condition, '[0-9]+ml')), 0) AS BIGINT) AS volume_ml,
+  count(*) FILTER (WHERE end_condition IS NULL OR NOT regexp_full_match(end_condition, '[0-9]+ml'))
+    AS unreadable
+FROM e WHERE type = 'Feed' AND start_location = 'Bottle' GROUP BY 1, 2
+""")
+
+FEED_KIND_DAILY_SQL = _sql("""
+SELECT subject_id, start_date,
+  count(*) FILTER (WHERE start_location = 'Bottle') AS bottle,
+  count(*) FILTER (WHERE start_location = 'Breast') AS breast,
+  count(*) FILTER (WHERE start_location IS NULL OR start_location NOT IN ('Bottle', 'Breast')) AS other,
+  coalesce(sum(duration_us), 0) / 60000000.0 AS feed_minutes
+FROM e WHERE type = 'Feed' GROUP BY 1, 2
+""")
+
+WEEKLY_SLEEP_ROLLUP_SQL = _sql("""
+, s AS (SELECT *, CAST(start_date - CAST((dayofweek(start_date) + 6) % 7 AS INTEGER) AS DATE) AS week_start
+        FROM e WHERE type = 'Sleep')
+SELECT subject_id, 'day' AS level, week_start, start_date,
+       coalesce(sum(duration_us), 0) / 3600000000.0 AS sleep_hours, count(*) AS sleeps
+FROM s GROUP BY 1, 3, 4
+UNION ALL
+SELECT subject_id, 'week', week_start, NULL, coalesce(sum(duration_us), 0) / 3600000000.0, count(*)
+FROM s GROUP BY 1, 3
+UNION ALL
+SELECT subject_id, 'all', NULL, NULL, coalesce(sum(duration_us), 0) / 3600000000.0, count(*)
+FROM s GROUP BY 1
+""")

@@ -166,3 +166,56 @@ def enrich(
 def first_logged_date(enriched: DataFrame) -> DataFrame:
     """Earliest start date per subject left after trimming."""
     return enriched.groupBy("subject_id").agg(F.min("start_date").alias("first_date"))
+
+
+# DuckDB SQL for the enriched log E: CTEs ending in ``e``, to follow
+# ``PARSED_LOG_SQL`` after a comma.
+ENRICHED_LOG_SQL = r"""
+log_days AS (
+  SELECT subject_id, CAST(start_ts AS DATE) AS start_date, max(CAST(end_ts AS DATE)) AS day_max_end
+  FROM p WHERE start_ts IS NOT NULL GROUP BY 1, 2
+),
+first_days AS (SELECT subject_id, min(start_date) AS first_date FROM log_days GROUP BY 1),
+bounds AS (
+  SELECT d.subject_id, f.first_date,
+         max(CASE WHEN d.start_date > f.first_date THEN d.day_max_end END) AS last_end_date
+  FROM log_days d JOIN first_days f USING (subject_id) GROUP BY 1, 2
+),
+trimmed AS (
+  SELECT p.*, date_diff('microsecond', p.start_ts, p.end_ts) AS duration_us
+  FROM p JOIN bounds b USING (subject_id)
+  WHERE CAST(p.start_ts AS DATE) > b.first_date
+    AND (p.end_ts IS NULL OR CAST(p.end_ts AS DATE) < b.last_end_date)
+),
+with_mid AS (
+  SELECT *, start_ts + to_microseconds(CAST(floor(duration_us / 2) AS BIGINT)) AS mid_ts FROM trimmed
+),
+e AS (
+  SELECT file_id, line_no, subject_id, type, start_ts, end_ts,
+         CAST(start_ts AS DATE) AS start_date, CAST(end_ts AS DATE) AS end_date,
+         duration_us, mid_ts,
+         CAST(hour(start_ts) * 3600 + minute(start_ts) * 60 + second(start_ts) AS INTEGER) AS start_sec,
+         CAST(hour(end_ts) * 3600 + minute(end_ts) * 60 + second(end_ts) AS INTEGER) AS end_sec,
+         CASE WHEN end_ts IS NOT NULL AND (hour(mid_ts) >= 18 OR hour(mid_ts) < 6)
+              THEN 'Night' ELSE 'Day' END AS period,
+         CASE WHEN hour(start_ts) >= 18 THEN CAST(start_ts AS DATE)
+              ELSE CAST(CAST(start_ts AS DATE) + 1 AS DATE) END AS night_day,
+         CAST(CAST(start_ts AS DATE) AS TIMESTAMP) + INTERVAL 18 HOUR AS night_start_ts,
+         start_condition, start_location, end_condition
+  FROM with_mid
+)
+"""
+
+
+def enriched_sql(select: str) -> str:
+    """A full DuckDB query: the P and E CTEs followed by ``select``."""
+    from nestlog.sources.exports import PARSED_LOG_SQL
+
+    return "WITH " + PARSED_LOG_SQL + "," + ENRICHED_LOG_SQL + select
+
+
+ENRICH_ACTIVITY_LOG_SQL = enriched_sql("SELECT * FROM e")
+
+FIRST_LOGGED_DATE_SQL = enriched_sql(
+    "SELECT subject_id, min(start_date) AS first_date FROM e GROUP BY 1"
+)

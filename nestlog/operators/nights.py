@@ -199,3 +199,92 @@ def nap_night_regression(e: DataFrame) -> DataFrame:
         "intercept",
         F.when(F.col("vy") > 0, F.col("r2")).alias("r2"),
     )
+
+
+# DuckDB SQL stating what the night reports return, over the tables as views.
+def _sql(select: str) -> str:
+    from nestlog.operators.enrich import enriched_sql
+
+    return enriched_sql(select)
+
+
+_NIGHTLY = """
+, nightly AS (
+  SELECT subject_id, night_day, CAST(sum(duration_us) / count(duration_us) AS DOUBLE) AS mean_us
+  FROM e WHERE type = 'Sleep' AND period = 'Night' GROUP BY 1, 2
+),
+naps AS (
+  SELECT subject_id, start_date,
+         round(coalesce(sum(duration_us), 0) / 360000000.0, 0) / 10.0 AS nap_hours,
+         count(*) AS naps,
+         round(CAST(sum(duration_us) / count(duration_us) AS DOUBLE) / 360000000.0, 0) / 10.0
+           AS hours_per_nap
+  FROM e WHERE type = 'Sleep' AND period = 'Day' GROUP BY 1, 2
+),
+best AS (
+  SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY subject_id
+         ORDER BY mean_us DESC NULLS LAST, night_day) AS INTEGER) AS rank FROM nightly) WHERE rank <= 10
+),
+worst AS (
+  SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY subject_id
+         ORDER BY mean_us ASC NULLS LAST, night_day) AS INTEGER) AS rank FROM nightly) WHERE rank <= 10
+)
+"""
+
+NIGHTLY_MEAN_SLEEP_SQL = _sql(_NIGHTLY + """
+SELECT subject_id, night_day, mean_us, mean_us / 3600000000.0 AS mean_hours FROM nightly
+""")
+
+NIGHTLY_MEAN_SLEEP_EVENING_SQL = _sql("""
+SELECT subject_id, CAST(mid_ts - INTERVAL 6 HOUR AS DATE) AS night_date,
+       CAST(sum(duration_us) / count(duration_us) AS DOUBLE) / 3600000000.0 AS mean_hours
+FROM e WHERE type = 'Sleep' AND period = 'Night' GROUP BY 1, 2
+""")
+
+NIGHTLY_TOTAL_SLEEP_SQL = _sql("""
+SELECT subject_id, CAST(mid_ts - INTERVAL 6 HOUR AS DATE) AS night_date,
+       sum(duration_us) / 3600000000.0 AS night_hours, count(*) AS pieces,
+       max(duration_us) / 3600000000.0 AS longest_hours
+FROM e WHERE type = 'Sleep' AND period = 'Night' GROUP BY 1, 2
+""")
+
+DAYTIME_NAP_STATS_SQL = _sql(_NIGHTLY + "SELECT * FROM naps")
+
+BEST_NIGHTS_SQL = _sql(_NIGHTLY + "SELECT subject_id, night_day, mean_us, rank FROM best")
+
+WORST_NIGHTS_SQL = _sql(_NIGHTLY + "SELECT subject_id, night_day, mean_us, rank FROM worst")
+
+_DAYS_STATS = """
+SELECT n.subject_id, CAST(n.start_date AS VARCHAR) AS date, n.nap_hours, n.naps, n.hours_per_nap,
+       round(r.mean_us / 36000000.0, 0) / 100.0 AS night_mean_hours
+FROM naps n JOIN {ranked} r ON n.subject_id = r.subject_id AND n.start_date = r.night_day
+ORDER BY n.subject_id, date
+"""
+
+BEST_DAYS_STATS_SQL = _sql(_NIGHTLY + _DAYS_STATS.format(ranked="best"))
+
+WORST_DAYS_STATS_SQL = _sql(_NIGHTLY + _DAYS_STATS.format(ranked="worst"))
+
+_PAIRS = _NIGHTLY + """
+, nap_x AS (
+  SELECT subject_id, start_date, coalesce(sum(duration_us), 0) / 3600000000.0 AS x
+  FROM e WHERE type = 'Sleep' AND period = 'Day' GROUP BY 1, 2
+),
+xy AS (
+  SELECT n.subject_id, n.x, g.mean_us / 3600000000.0 AS y
+  FROM nap_x n JOIN nightly g ON n.subject_id = g.subject_id AND n.start_date = g.night_day
+  WHERE g.mean_us IS NOT NULL
+)
+"""
+
+NAP_NIGHT_CORRELATION_SQL = _sql(_PAIRS + """
+SELECT subject_id, count(*) AS pairs,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS r
+FROM xy GROUP BY 1
+""")
+
+NAP_NIGHT_REGRESSION_SQL = _sql(_PAIRS + """
+SELECT subject_id, count(*) AS pairs, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM xy GROUP BY 1 HAVING count(*) >= 3 AND var_pop(x) > 0
+""")

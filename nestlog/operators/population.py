@@ -113,3 +113,40 @@ def sleep_duration_quantiles(e: DataFrame) -> DataFrame:
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),
     )
+
+
+# DuckDB SQL stating what the exact population reports return.
+def _sql(select: str) -> str:
+    from nestlog.operators.enrich import enriched_sql
+
+    return enriched_sql(select)
+
+
+_DAILY = """
+, daily AS (
+  SELECT subject_id, start_date, coalesce(sum(duration_us), 0) / 3600000000.0 AS sleep_hours
+  FROM e WHERE type = 'Sleep' GROUP BY 1, 2
+)
+"""
+
+ACTIVE_SUBJECTS_DAILY_SQL = _sql("""
+SELECT start_date, count(DISTINCT subject_id) AS subjects,
+       count(DISTINCT subject_id) FILTER (WHERE type = 'Sleep') AS sleeping_subjects
+FROM e GROUP BY 1
+""")
+
+ACCOUNT_DAILY_SLEEP_SQL = _sql(_DAILY + """
+SELECT s.account_id, d.start_date, count(*) AS children, sum(d.sleep_hours) AS sleep_hours
+FROM daily d JOIN subjects s USING (subject_id) GROUP BY 1, 2
+""")
+
+SLEEP_BY_AGE_WEEK_SQL = _sql(_DAILY + """
+, aged AS (
+  SELECT d.*, CAST(floor(date_diff('day', s.birth_date, d.start_date) / 7) AS INTEGER) AS age_week
+  FROM daily d JOIN subjects s USING (subject_id)
+  WHERE s.birth_date IS NOT NULL AND date_diff('day', s.birth_date, d.start_date) >= 0
+)
+SELECT age_week, count(DISTINCT subject_id) AS subjects, count(*) AS days,
+       sum(sleep_hours) / count(*) AS mean_sleep_hours
+FROM aged GROUP BY 1
+""")

@@ -170,3 +170,80 @@ def subject_export_coverage(report: DataFrame, parsed: DataFrame) -> DataFrame:
         "first_start",
         "last_start",
     )
+
+
+# DuckDB SQL stating what the quality reports return, over the tables as views.
+def _parsed_sql(select: str) -> str:
+    from nestlog.sources.exports import PARSED_LOG_SQL
+
+    return "WITH " + PARSED_LOG_SQL + select
+
+
+def _enriched_sql(select: str) -> str:
+    from nestlog.operators.enrich import enriched_sql
+
+    return enriched_sql(select)
+
+
+OPEN_SLEEPS_SQL = _parsed_sql("""
+, s AS (SELECT * FROM p WHERE type = 'Sleep' AND start_ts IS NOT NULL)
+SELECT subject_id, file_id, line_no, start_ts,
+       start_ts = (SELECT max(start_ts) FROM s t WHERE t.subject_id = s.subject_id) AS is_latest
+FROM s WHERE end_ts IS NULL
+""")
+
+NEGATIVE_DURATIONS_SQL = _enriched_sql("""
+SELECT subject_id, file_id, line_no, type, start_ts, end_ts, duration_us / 60000000.0 AS minutes
+FROM e WHERE duration_us < 0
+""")
+
+DUPLICATE_ENTRIES_SQL = _parsed_sql("""
+SELECT file_id, min(subject_id) AS subject_id, min(line_no) AS first_line, count(*) AS copies
+FROM p GROUP BY file_id, type, start_ts, end_ts, start_condition, start_location, end_condition, notes
+HAVING count(*) >= 2
+""")
+
+MISSING_LOG_DAYS_SQL = _enriched_sql("""
+, cal AS (
+  SELECT subject_id,
+         CAST(unnest(generate_series(min(start_date), max(start_date), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM e GROUP BY 1
+)
+SELECT subject_id, d AS missing_date FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.subject_id = cal.subject_id AND e.start_date = cal.d)
+""")
+
+TYPE_LABEL_VARIANTS_SQL = _parsed_sql("""
+, known(label) AS (VALUES ('Sleep'), ('Feed'), ('Diaper'), ('Growth'), ('Pump'), ('Medicine'),
+                          ('Temperature'), ('Activity'))
+SELECT p.type, k.label AS canonical, count(*) AS lines
+FROM p JOIN known k ON lower(trim(p.type)) = lower(k.label)
+WHERE p.type NOT IN (SELECT label FROM known)
+GROUP BY 1, 2
+""")
+
+LATE_ARRIVALS_SQL = _parsed_sql("""
+SELECT subject_id, CAST(ingested_at AS DATE) AS arrival_date, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('microsecond', start_ts, ingested_at) > 172800000000) AS late_lines,
+       max(date_diff('microsecond', start_ts, ingested_at)) / 3600000000.0 AS max_lag_hours
+FROM p GROUP BY 1, 2
+""")
+
+TOP_LOGGING_SUBJECTS_SQL = _parsed_sql("""
+, c AS (SELECT subject_id, count(*) AS lines FROM p GROUP BY 1)
+SELECT subject_id, lines, lines / (SELECT count(*) FROM p) AS share,
+       CAST(row_number() OVER (ORDER BY lines DESC, subject_id) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 20
+""")
+
+TRIM_AUDIT_SQL = _enriched_sql("""
+SELECT p.subject_id,
+  count(*) FILTER (WHERE p.start_ts IS NULL) AS no_start,
+  count(*) FILTER (WHERE CAST(p.start_ts AS DATE) <= b.first_date) AS first_day_rows,
+  count(*) FILTER (WHERE CAST(p.start_ts AS DATE) > b.first_date AND p.end_ts IS NOT NULL
+                   AND NOT coalesce(CAST(p.end_ts AS DATE) < b.last_end_date, FALSE)) AS last_day_rows,
+  count(*) FILTER (WHERE CAST(p.start_ts AS DATE) > b.first_date
+                   AND (p.end_ts IS NULL OR CAST(p.end_ts AS DATE) < b.last_end_date)) AS kept,
+  max(b.first_date) AS first_date, max(b.last_end_date) AS last_end_date
+FROM p LEFT JOIN bounds b USING (subject_id) GROUP BY 1
+""")

@@ -196,3 +196,64 @@ def validate_exports(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         (bad_lines == 0).alias("accepted"),
         (has_manifest & (lines_received < F.col("claimed_rows"))).alias("short"),
     )
+
+
+# DuckDB SQL for the parsed log P over a view ``activity_log``: CTEs ending in
+# ``p``. Prefix it to a query with ``WITH``. Duplicate deliveries keep the
+# earliest ingested_at, ties resolved on content with nulls first.
+PARSED_LOG_SQL = r"""
+raw_times AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(start_raw, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}')
+         THEN try_strptime(start_raw, '%Y-%m-%d %H:%M') END AS start_parsed,
+    CASE WHEN regexp_full_match(end_raw, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}')
+         THEN try_strptime(end_raw, '%Y-%m-%d %H:%M') END AS end_parsed
+  FROM activity_log
+),
+bad_files AS (
+  SELECT DISTINCT file_id FROM raw_times
+  WHERE (start_raw IS NOT NULL AND start_parsed IS NULL)
+     OR (end_raw IS NOT NULL AND end_parsed IS NULL)
+),
+first_copy AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_id, line_no
+    ORDER BY ingested_at, subject_id NULLS FIRST, type NULLS FIRST, start_raw NULLS FIRST,
+             end_raw NULLS FIRST, start_condition NULLS FIRST, start_location NULLS FIRST,
+             end_condition NULLS FIRST, notes NULLS FIRST) AS copy_rank
+  FROM raw_times
+),
+p AS (
+  SELECT file_id, line_no, subject_id, type,
+         CAST(start_parsed AS TIMESTAMP) AS start_ts, CAST(end_parsed AS TIMESTAMP) AS end_ts,
+         start_condition, start_location, end_condition, notes, ingested_at
+  FROM first_copy f
+  WHERE copy_rank = 1 AND NOT EXISTS (SELECT 1 FROM bad_files b WHERE b.file_id = f.file_id)
+)
+"""
+
+LOAD_ACTIVITY_EXPORTS_SQL = "WITH " + PARSED_LOG_SQL + "SELECT * FROM p"
+
+VALIDATE_EXPORTS_SQL = "WITH " + PARSED_LOG_SQL + r""",
+per_line AS (
+  SELECT file_id, line_no, count(*) AS deliveries, min(subject_id) AS subject_id,
+         bool_or((start_raw IS NOT NULL AND start_parsed IS NULL)
+                 OR (end_raw IS NOT NULL AND end_parsed IS NULL)) AS bad
+  FROM raw_times GROUP BY file_id, line_no
+),
+per_file AS (
+  SELECT file_id, count(*) AS lines_received, max(deliveries) AS copies,
+         count(*) FILTER (WHERE bad) AS bad_lines, min(subject_id) AS line_subject_id
+  FROM per_line GROUP BY file_id
+)
+SELECT coalesce(f.file_id, m.file_id) AS file_id,
+       coalesce(m.subject_id, f.line_subject_id) AS subject_id,
+       m.file_id IS NOT NULL AS has_manifest,
+       CAST(m.row_count AS INTEGER) AS claimed_rows,
+       CAST(coalesce(f.lines_received, 0) AS BIGINT) AS lines_received,
+       CAST(coalesce(f.copies, 0) AS BIGINT) AS copies,
+       CAST(coalesce(f.bad_lines, 0) AS BIGINT) AS bad_lines,
+       coalesce(f.bad_lines, 0) = 0 AS accepted,
+       m.file_id IS NOT NULL AND coalesce(f.lines_received, 0) < m.row_count AS short
+FROM per_file f FULL OUTER JOIN export_files m ON f.file_id = m.file_id
+"""
