@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects. Adaptive execution re-plans joins at runtime:
@@ -36,3 +38,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return value.rstrip("/")
+
+
+def output_root(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its tables when the caller names no folder: under
+    the session's checkpoint folder.
+
+    On a cluster that folder must be set. A local-mode session (tests, a
+    laptop) without one gets a fresh local folder, as nothing else can read
+    its outputs anyway.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        value = tempfile.mkdtemp(prefix="nestlog-")
+        spark.sparkContext.setCheckpointDir(value)
+    return f"{value.rstrip('/')}/nestlog/{job}"
