@@ -17,6 +17,7 @@ from nestlog.functions.time import (
     seconds_of_day,
     to_hours,
     us_between,
+    wall_micros,
     week_start,
 )
 from nestlog.functions.measures import (
@@ -40,5 +41,6 @@ __all__ = [
     "strip_first",
     "to_hours",
     "us_between",
+    "wall_micros",
     "week_start",
 ]

@@ -46,9 +46,25 @@ def is_bad_wallclock(c: Column) -> Column:
     return c.isNotNull() & parse_wallclock(c).isNull()
 
 
+def wall_micros(ts: Column) -> Column:
+    """A wall-clock time as microseconds since 1970-01-01 00:00, computed from
+    its date and time fields only.
+
+    ``timestamp_diff`` on TIMESTAMP_NTZ goes through the session time zone and
+    shifts times that fall in a daylight-saving gap; this does not.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(HOUR_US)
+        + F.minute(ts).cast("long") * F.lit(MINUTE_US)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
 def us_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``; negative when end comes first."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return wall_micros(end) - wall_micros(start)
 
 
 def seconds_of_day(ts: Column) -> Column:

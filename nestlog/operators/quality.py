@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestlog.functions.measures import ACTIVITY_TYPES
-from nestlog.functions.time import HOUR_US, MINUTE_US
+from nestlog.functions.time import HOUR_US, MINUTE_US, us_between
 from nestlog.operators.daily import SLEEP, is_type
 from nestlog.operators.enrich import trim_bounds
 
@@ -95,7 +95,7 @@ def type_label_variants(parsed: DataFrame) -> DataFrame:
 def late_arrivals(parsed: DataFrame) -> DataFrame:
     """Per subject and arrival date: lines, lines recorded more than 48 hours
     before they arrived, and the largest lag in hours."""
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("ingested_at"))
+    lag_us = us_between(F.col("start_ts"), F.col("ingested_at"))
     late = lag_us > F.lit(48 * HOUR_US)
     return parsed.groupBy("subject_id", F.col("ingested_at").cast("date").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("lines"),

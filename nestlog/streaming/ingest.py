@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from nestlog.functions.time import is_bad_wallclock, parse_wallclock
+from nestlog.functions.time import is_bad_wallclock, parse_wallclock, wall_micros
 from nestlog.sources.exports import PARSED_COLUMNS, RAW_SCHEMA
 
+
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+
 # Columns carried through the gate; times as wall-clock microseconds.
 _TEXT = ["type", "start_condition", "start_location", "end_condition", "notes", "start_raw", "end_raw"]
 _GATE_IN = ["file_id", "line_no", "subject_id", "start_us", "end_us", "ingested_us", "bad", *_TEXT]
@@ -47,7 +49,7 @@ _STATE_SCHEMA = "seen string"
 
 
 def _to_us(ts):
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    return wall_micros(ts)
 
 
 def _from_us(us):
