@@ -57,7 +57,8 @@ def _from_us(us):
 
 
 def read_raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw lines as a stream from a folder of Parquet files."""
+    """Raw lines as a stream from a folder of Parquet files (new files placed
+    directly in it, or in ``name=value`` sub-folders)."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
