@@ -24,21 +24,18 @@ MINUTE_US = 60_000_000
 WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 
 
-def _field(c: Column, idx: int) -> Column:
-    return F.regexp_extract(c, WALLCLOCK_PATTERN, idx).cast("int")
-
-
 def parse_wallclock(c: Column) -> Column:
     """Parse ``yyyy-M-d H:m`` text into TIMESTAMP_NTZ.
 
     Returns null for null input and for text that is not a real calendar date
-    and time in that layout (seconds, other orders, words, 30 February).
+    and time in that layout (seconds, other orders, words, 30 February). One
+    regular-expression match guards the layout; the fields then come from a
+    split, and ``try_make_timestamp_ntz`` rejects impossible dates without
+    going through any time zone.
     """
-    ok = c.rlike(WALLCLOCK_PATTERN)
-    built = F.try_make_timestamp_ntz(
-        _field(c, 1), _field(c, 2), _field(c, 3), _field(c, 4), _field(c, 5), F.lit(0)
-    )
-    return F.when(ok, built)
+    fields = F.split(c, "[- :]")
+    parts = [F.get(fields, i).cast("int") for i in range(5)]
+    return F.when(c.rlike(WALLCLOCK_PATTERN), F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
 
 def is_bad_wallclock(c: Column) -> Column:

@@ -83,23 +83,47 @@ def read_subjects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw lines by (file_id, line_no) before any per-line work.
+
+    De-duplication groups by that same key, so this exchange takes the place
+    of the aggregation's own rather than adding one; it spreads even a single
+    hot export over all tasks, and the time parsing that follows runs in
+    parallel however the input files happen to be laid out (one large file
+    with one row group is read by a single task). Redelivered copies are
+    shuffled rather than combined map-side, a small share of all lines.
+    """
+    return raw.repartition("file_id", "line_no")
+
+
 def line_is_bad(raw: DataFrame | None = None):
     """Column: the line holds a start or end that is present but unreadable."""
     return is_bad_wallclock(F.col("start_raw")) | is_bad_wallclock(F.col("end_raw"))
 
 
-def rejected_files(raw: DataFrame) -> DataFrame:
-    """One row per export holding at least one unreadable time.
+_CONTENT = [c for c in RAW_COLUMNS if c not in ("file_id", "line_no", "ingested_at")]
 
-    Columns: file_id, subject_id, bad_lines (distinct line numbers),
-    first_bad_line, bad_start_raw, bad_end_raw (the text of the first bad line).
+
+def line_table(raw: DataFrame) -> DataFrame:
+    """One row per (file_id, line_no): ``r``, the earliest delivery's content
+    (ties resolve on content, so the result does not depend on partitioning);
+    ``bad``, whether any delivery of the line holds an unreadable time; and
+    ``deliveries``, how often it arrived.
+
+    The time checks run inside this aggregation, after the exchange, where a
+    filter could not be pushed back into the scan.
     """
-    bad = raw.filter(line_is_bad()).select(
-        "file_id", "line_no", "subject_id", "start_raw", "end_raw"
+    return spread(raw).groupBy("file_id", "line_no").agg(
+        F.min(F.struct("ingested_at", *_CONTENT)).alias("r"),
+        F.max(line_is_bad()).alias("bad"),
+        F.count(F.lit(1)).alias("deliveries"),
     )
-    return bad.groupBy("file_id").agg(
-        F.min(F.struct("line_no", "subject_id", "start_raw", "end_raw")).alias("first"),
-        F.count_distinct("line_no").alias("bad_lines"),
+
+
+def _rejected_from(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("bad")).groupBy("file_id").agg(
+        F.min(F.struct("line_no", "r.subject_id", "r.start_raw", "r.end_raw")).alias("first"),
+        F.count(F.lit(1)).alias("bad_lines"),
     ).select(
         "file_id",
         F.col("first.subject_id").alias("subject_id"),
@@ -110,20 +134,21 @@ def rejected_files(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Each (file_id, line_no) once, keeping the earliest delivery.
+def rejected_files(raw: DataFrame) -> DataFrame:
+    """One row per export holding at least one unreadable time.
 
-    Redelivered lines repeat the same content, so the copy with the smallest
-    ``ingested_at`` is the one kept; ties resolve on content, which keeps the
-    result the same however the input is partitioned.
+    Columns: file_id, subject_id, bad_lines (distinct line numbers),
+    first_bad_line, bad_start_raw, bad_end_raw (the text of the first bad line).
     """
-    content = [c for c in RAW_COLUMNS if c not in ("file_id", "line_no", "ingested_at")]
-    return raw.groupBy("file_id", "line_no").agg(
-        F.min(F.struct("ingested_at", *content)).alias("r")
-    ).select(
+    return _rejected_from(line_table(raw))
+
+
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """Each (file_id, line_no) once, keeping the earliest delivery."""
+    return line_table(raw).select(
         "file_id",
         "line_no",
-        *[F.col(f"r.{c}").alias(c) for c in content],
+        *[F.col(f"r.{c}").alias(c) for c in _CONTENT],
         F.col("r.ingested_at").alias("ingested_at"),
     )
 
@@ -135,20 +160,21 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     export has no manifest row are kept. Everything but the times is copied
     unchanged.
     """
-    bad_files = raw.filter(line_is_bad()).select("file_id").distinct()
-    lines = distinct_lines(raw).join(bad_files, "file_id", "left_anti")
-    return lines.select(
+    lines = line_table(raw)
+    bad_files = lines.filter(F.col("bad")).select("file_id").distinct()
+    accepted = lines.join(bad_files, "file_id", "left_anti")
+    return accepted.select(
         "file_id",
         "line_no",
-        "subject_id",
-        "type",
-        parse_wallclock(F.col("start_raw")).alias("start_ts"),
-        parse_wallclock(F.col("end_raw")).alias("end_ts"),
-        "start_condition",
-        "start_location",
-        "end_condition",
-        "notes",
-        "ingested_at",
+        F.col("r.subject_id").alias("subject_id"),
+        F.col("r.type").alias("type"),
+        parse_wallclock(F.col("r.start_raw")).alias("start_ts"),
+        parse_wallclock(F.col("r.end_raw")).alias("end_ts"),
+        F.col("r.start_condition").alias("start_condition"),
+        F.col("r.start_location").alias("start_location"),
+        F.col("r.end_condition").alias("end_condition"),
+        F.col("r.notes").alias("notes"),
+        F.col("r.ingested_at").alias("ingested_at"),
     )
 
 
@@ -164,11 +190,7 @@ def validate_exports(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     (``file_id, line_no``) and then per file, so no export is ever gathered
     into one task.
     """
-    per_line = raw.groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max(line_is_bad()).alias("bad"),
-        F.min("subject_id").alias("subject_id"),
-    )
+    per_line = line_table(raw).withColumn("subject_id", F.col("r.subject_id"))
     per_file = per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines_received"),
         F.max("deliveries").alias("copies"),
