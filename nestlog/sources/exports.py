@@ -110,13 +110,20 @@ def line_table(raw: DataFrame) -> DataFrame:
     ``bad``, whether any delivery of the line holds an unreadable time; and
     ``deliveries``, how often it arrived.
 
-    The time checks run inside this aggregation, after the exchange, where a
-    filter could not be pushed back into the scan.
+    The time checks run after the exchange, where a filter could not be
+    pushed back into the scan.
     """
-    return spread(raw).groupBy("file_id", "line_no").agg(
-        F.min(F.struct("ingested_at", *_CONTENT)).alias("r"),
-        F.max(line_is_bad()).alias("bad"),
-        F.count(F.lit(1)).alias("deliveries"),
+    # The check is a projection before the aggregate, so it runs in
+    # generated code rather than inside the sort-based aggregate.
+    return (
+        spread(raw)
+        .withColumn("_bad", line_is_bad())
+        .groupBy("file_id", "line_no")
+        .agg(
+            F.min(F.struct("ingested_at", *_CONTENT)).alias("r"),
+            F.max("_bad").alias("bad"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
     )
 
 
