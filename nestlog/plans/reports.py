@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestlog.operators import daily, enrich, growth, intervals, nights, population, quality, timeline
+from nestlog.operators import (
+    daily,
+    enrich,
+    forecast,
+    growth,
+    intervals,
+    nights,
+    population,
+    quality,
+    timeline,
+)
 from nestlog.sources.exports import (
     load_parsed_log,
     read_activity_log,
@@ -271,3 +281,11 @@ def daily_sleep_quantiles_by_age_month(spark: SparkSession, folder: str) -> Data
 
 def sleep_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return population.sleep_duration_quantiles(enriched(spark, folder))
+
+
+def next_night_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.next_night_forecast(enriched(spark, folder))
+
+
+def sleep_schedule_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sleep_schedule_clusters(enriched(spark, folder))
