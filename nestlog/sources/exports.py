@@ -92,8 +92,12 @@ def spread(raw: DataFrame) -> DataFrame:
     parallel however the input files happen to be laid out (one large file
     with one row group is read by a single task). Redelivered copies are
     shuffled rather than combined map-side, a small share of all lines.
+
+    ``file_id`` is never null; saying so here keeps the filter Spark infers
+    for the bad-export join out of just one branch, so every reader of the
+    lines has the same plan below this exchange and the exchange is reused.
     """
-    return raw.repartition("file_id", "line_no")
+    return raw.filter(F.col("file_id").isNotNull()).repartition("file_id", "line_no")
 
 
 def line_is_bad(raw: DataFrame | None = None):
@@ -106,24 +110,30 @@ _CONTENT = [c for c in RAW_COLUMNS if c not in ("file_id", "line_no", "ingested_
 
 def line_table(raw: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): ``r``, the earliest delivery's content
-    (ties resolve on content, so the result does not depend on partitioning);
-    ``bad``, whether any delivery of the line holds an unreadable time; and
-    ``deliveries``, how often it arrived.
-
-    The time checks run after the exchange, where a filter could not be
-    pushed back into the scan.
+    with its times already parsed (``start_ts``, ``end_ts``; ties resolve on
+    content, so the result does not depend on partitioning); ``bad``, whether
+    any delivery of the line holds an unreadable time; and ``deliveries``,
+    how often it arrived.
+
+    Each raw time is parsed once, in a projection after the exchange: that
+    runs in generated code, and a filter there could not be pushed back into
+    the scan.
     """
-    # The check is a projection before the aggregate, so it runs in
-    # generated code rather than inside the sort-based aggregate.
-    return (
-        spread(raw)
-        .withColumn("_bad", line_is_bad())
-        .groupBy("file_id", "line_no")
-        .agg(
-            F.min(F.struct("ingested_at", *_CONTENT)).alias("r"),
-            F.max("_bad").alias("bad"),
-            F.count(F.lit(1)).alias("deliveries"),
-        )
+    start_ts = parse_wallclock(F.col("start_raw"))
+    end_ts = parse_wallclock(F.col("end_raw"))
+    parsed = spread(raw).select(
+        "*",
+        start_ts.alias("start_ts"),
+        end_ts.alias("end_ts"),
+    ).withColumn(
+        "_bad",
+        (F.col("start_raw").isNotNull() & F.col("start_ts").isNull())
+        | (F.col("end_raw").isNotNull() & F.col("end_ts").isNull()),
+    )
+    return parsed.groupBy("file_id", "line_no").agg(
+        F.min(F.struct("ingested_at", *_CONTENT, "start_ts", "end_ts")).alias("r"),
+        F.max("_bad").alias("bad"),
+        F.count(F.lit(1)).alias("deliveries"),
     )
 
 
@@ -175,8 +185,8 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         "line_no",
         F.col("r.subject_id").alias("subject_id"),
         F.col("r.type").alias("type"),
-        parse_wallclock(F.col("r.start_raw")).alias("start_ts"),
-        parse_wallclock(F.col("r.end_raw")).alias("end_ts"),
+        F.col("r.start_ts").alias("start_ts"),
+        F.col("r.end_ts").alias("end_ts"),
         F.col("r.start_condition").alias("start_condition"),
         F.col("r.start_location").alias("start_location"),
         F.col("r.end_condition").alias("end_condition"),
