@@ -31,14 +31,15 @@ from nestlog.sources.exports import (
 )
 
 
-def parsed(spark: SparkSession, folder: str) -> DataFrame:
+def parsed(spark: SparkSession, folder: str, keep_notes: bool = True) -> DataFrame:
     """The parsed log P of a data folder."""
-    return load_parsed_log(spark, folder)
+    return load_parsed_log(spark, folder, keep_notes)
 
 
 def enriched(spark: SparkSession, folder: str, since_date=None) -> DataFrame:
-    """The enriched log E of a data folder."""
-    return enrich.enrich(parsed(spark, folder), since_date)
+    """The enriched log E of a data folder; E carries no notes, so they are
+    never read."""
+    return enrich.enrich(parsed(spark, folder, keep_notes=False), since_date)
 
 
 def enrich_activity_log(spark: SparkSession, folder: str, since_date=None) -> DataFrame:
@@ -75,7 +76,7 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_log_headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Headline metrics with all accepted lines treated as one single log."""
-    e = enrich.enrich(parsed(spark, folder), keys=())
+    e = enrich.enrich(parsed(spark, folder, keep_notes=False), keys=())
     return daily.headline_metrics(e, keys=())
 
 
@@ -217,7 +218,7 @@ def overlapping_sleeps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_sleeps(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.open_sleeps(parsed(spark, folder))
+    return quality.open_sleeps(parsed(spark, folder, keep_notes=False))
 
 
 def negative_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,15 +238,15 @@ def type_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_arrivals(parsed(spark, folder))
+    return quality.late_arrivals(parsed(spark, folder, keep_notes=False))
 
 
 def top_logging_subjects(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return quality.top_logging_subjects(parsed(spark, folder), k)
+    return quality.top_logging_subjects(parsed(spark, folder, keep_notes=False), k)
 
 
 def trim_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.trim_audit(parsed(spark, folder))
+    return quality.trim_audit(parsed(spark, folder, keep_notes=False))
 
 
 def validate_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,13 +108,17 @@ def line_is_bad(raw: DataFrame | None = None):
 _CONTENT = [c for c in RAW_COLUMNS if c not in ("file_id", "line_no", "ingested_at")]
 
 
-def line_table(raw: DataFrame) -> DataFrame:
+def line_table(raw: DataFrame, keep_notes: bool = True) -> DataFrame:
     """One row per (file_id, line_no): ``r``, the earliest delivery's content
     with its times already parsed (``start_ts``, ``end_ts``; ties resolve on
     content, so the result does not depend on partitioning); ``bad``, whether
     any delivery of the line holds an unreadable time; and ``deliveries``,
     how often it arrived.
 
+    ``notes`` is the last field of the tie-break, so leaving it out
+    (``keep_notes=False``) changes no other column; it lets the scan skip
+    the free-text notes when nothing downstream reads them.
+
     Each raw time is parsed once, in a projection after the exchange: that
     runs in generated code, and a filter there could not be pushed back into
     the scan.
@@ -130,8 +134,9 @@ def line_table(raw: DataFrame) -> DataFrame:
         (F.col("start_raw").isNotNull() & F.col("start_ts").isNull())
         | (F.col("end_raw").isNotNull() & F.col("end_ts").isNull()),
     )
+    content = _CONTENT if keep_notes else [c for c in _CONTENT if c != "notes"]
     return parsed.groupBy("file_id", "line_no").agg(
-        F.min(F.struct("ingested_at", *_CONTENT, "start_ts", "end_ts")).alias("r"),
+        F.min(F.struct("ingested_at", *content, "start_ts", "end_ts")).alias("r"),
         F.max("_bad").alias("bad"),
         F.count(F.lit(1)).alias("deliveries"),
     )
@@ -170,14 +175,15 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, keep_notes: bool = True) -> DataFrame:
     """The parsed log P: accepted lines, each once, with typed times.
 
     An export with any unreadable start or end is rejected whole. Lines whose
     export has no manifest row are kept. Everything but the times is copied
-    unchanged.
+    unchanged. With ``keep_notes=False`` the notes column is left out and
+    never read.
     """
-    lines = line_table(raw)
+    lines = line_table(raw, keep_notes)
     bad_files = lines.filter(F.col("bad")).select("file_id").distinct()
     accepted = lines.join(bad_files, "file_id", "left_anti")
     return accepted.select(
@@ -190,14 +196,14 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         F.col("r.start_condition").alias("start_condition"),
         F.col("r.start_location").alias("start_location"),
         F.col("r.end_condition").alias("end_condition"),
-        F.col("r.notes").alias("notes"),
+        *([F.col("r.notes").alias("notes")] if keep_notes else []),
         F.col("r.ingested_at").alias("ingested_at"),
     )
 
 
-def load_parsed_log(spark: SparkSession, folder: str) -> DataFrame:
+def load_parsed_log(spark: SparkSession, folder: str, keep_notes: bool = True) -> DataFrame:
     """P straight from a data folder's ``activity_log`` table."""
-    return parse_lines(read_activity_log(spark, folder))
+    return parse_lines(read_activity_log(spark, folder), keep_notes)
 
 
 def validate_exports(raw: DataFrame, manifest: DataFrame) -> DataFrame:
