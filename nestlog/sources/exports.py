@@ -279,7 +279,7 @@ p AS (
 
 LOAD_ACTIVITY_EXPORTS_SQL = "WITH " + PARSED_LOG_SQL + "SELECT * FROM p"
 
-VALIDATE_EXPORTS_SQL = "WITH " + PARSED_LOG_SQL + r""",
+_VALIDATE_CTES = r""",
 per_line AS (
   SELECT file_id, line_no, count(*) AS deliveries, min(subject_id) AS subject_id,
          bool_or((start_raw IS NOT NULL AND start_parsed IS NULL)
@@ -291,6 +291,9 @@ per_file AS (
          count(*) FILTER (WHERE bad) AS bad_lines, min(subject_id) AS line_subject_id
   FROM per_line GROUP BY file_id
 )
+"""
+
+_VALIDATE_SELECT = r"""
 SELECT coalesce(f.file_id, m.file_id) AS file_id,
        coalesce(m.subject_id, f.line_subject_id) AS subject_id,
        m.file_id IS NOT NULL AS has_manifest,
@@ -302,3 +305,31 @@ SELECT coalesce(f.file_id, m.file_id) AS file_id,
        m.file_id IS NOT NULL AND coalesce(f.lines_received, 0) < m.row_count AS short
 FROM per_file f FULL OUTER JOIN export_files m ON f.file_id = m.file_id
 """
+
+VALIDATE_EXPORTS_SQL = "WITH " + PARSED_LOG_SQL + _VALIDATE_CTES + _VALIDATE_SELECT
+
+# DuckDB SQL for per-subject export coverage: the validation report and the
+# parsed log, joined per subject.
+SUBJECT_EXPORT_COVERAGE_SQL = (
+    "WITH "
+    + PARSED_LOG_SQL
+    + _VALIDATE_CTES
+    + ", report AS ("
+    + _VALIDATE_SELECT
+    + r"""),
+files AS (
+  SELECT subject_id, count(*) AS files, count(*) FILTER (WHERE NOT accepted) AS rejected_files
+  FROM report GROUP BY 1
+),
+lines AS (
+  SELECT subject_id, count(*) AS lines, min(start_ts) AS first_start, max(start_ts) AS last_start
+  FROM p GROUP BY 1
+)
+SELECT coalesce(f.subject_id, l.subject_id) AS subject_id,
+       CAST(coalesce(f.files, 0) AS BIGINT) AS files,
+       CAST(coalesce(f.rejected_files, 0) AS BIGINT) AS rejected_files,
+       CAST(coalesce(l.lines, 0) AS BIGINT) AS lines,
+       l.first_start, l.last_start
+FROM files f FULL OUTER JOIN lines l ON f.subject_id = l.subject_id
+"""
+)
