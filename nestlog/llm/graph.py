@@ -45,4 +45,4 @@ def components(edges: DataFrame) -> DataFrame:
             break
         before = now
     roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+    return durable(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots))

@@ -11,10 +11,11 @@ chance, and what may reach the threshold is confirmed on the full sets. At a
 similarity of 0.75 the bands miss about five pairs in a million.
 
 Equal sets are treated as one document throughout. Small bands compare all
-their documents. In a band of more, whole groups of near copies share it:
-there a pivot is compared with every other document, and the next pivots only
-with what is not yet in their component, until each band is one component or
-every pair of it has been compared.
+their documents. In a band of more, mostly one large group of near copies, the documents
+that most others are near to are compared with all first. What they leave
+outside the largest component of the band is compared with the rest, a limited
+number of documents a round, until each band is one component or every pair of
+it that could join two components has been compared.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ MANTISSA_BITS = 10
 SHINGLE_WORDS = 5
 PERCENT = 75
 SMALL_BAND = 24
-PIVOTS = 8
-# The estimate has a standard error of at most 0.045; six of them are allowed.
-ESTIMATE_SLACK = 0.27
+CENTRAL_PIVOTS = 4
+ROUND_PIVOTS = 256
+# Four standard errors of the estimate at the threshold.
+ESTIMATE_SLACK = 0.16
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, size=REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
@@ -213,8 +215,12 @@ def near_duplicates(
     many = members.where(F.col("size") > SMALL_BAND).select("band", "doc").distinct()
     # The document that most others share bands with is likely their origin.
     central = members.groupBy("doc").agg(F.sum("size").alias("near"))
+    nearest = Window.partitionBy("band").orderBy(F.desc("near"), "doc")
     pivots = durable(
-        many.join(central, "doc").groupBy("band").agg(F.max(F.struct("near", "doc"))["doc"].alias("pivot"))
+        many.join(central, "doc")
+        .withColumn("place", F.row_number().over(nearest))
+        .where(F.col("place") <= CENTRAL_PIVOTS)
+        .select("band", F.col("doc").alias("pivot"))
     )
     first_round = many.join(pivots, "band").where("doc != pivot")
     pairs = durable(two.union(few).union(first_round.select(*_pairs("doc", "pivot"))).distinct())
@@ -231,33 +237,33 @@ def near_duplicates(
         likely = _beside(pairs, firsts, "n", "registers").mapInArrow(_estimated(least), "u long, v long")
         return _beside(likely, sets, "shingles").mapInArrow(_confirmed(percent), "u long, v long")
 
-    edges = durable(links(pairs))
-    groups = components(edges)
+    groups = components(links(pairs))
     left, done = many, pivots
     while True:
         # Bands whose documents are not yet one component.
-        left = left.join(done, (left.band == done.band) & (left.doc == done.pivot), "left_anti")
-        named = left.join(groups, left.doc == groups.node, "left").select(
-            "band", "doc", F.coalesce("component", "doc").alias("component")
+        named = (
+            left.join(done, (left.band == done.band) & (left.doc == done.pivot), "left_anti")
+            .join(groups, F.col("doc") == groups.node, "left")
+            .select("band", "doc", F.coalesce("component", "doc").alias("component"))
         )
-        parts = named.groupBy("band", "component").agg(F.count("*").alias("part"), F.min("doc").alias("doc"))
         split = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         left = durable(named.join(split.select("band"), "band"))
         if left.isEmpty():
             break
-        # The next pivots come from the smallest components of each band.
-        smallest = Window.partitionBy("band").orderBy("part", "doc")
-        done = durable(
-            parts.join(split.select("band"), "band")
+        parts = left.groupBy("band", "component").agg(F.count("*").alias("part"))
+        largest = parts.groupBy("band").agg(F.max(F.struct("part", "component"))["component"].alias("component"))
+        parts = parts.join(largest, ["band", "component"], "left_anti")
+        smallest = Window.partitionBy("band").orderBy("part", "component", "doc")
+        pivots = durable(
+            left.join(parts, ["band", "component"])
             .withColumn("place", F.row_number().over(smallest))
-            .where(F.col("place") <= PIVOTS)
+            .where(F.col("place") <= ROUND_PIVOTS)
             .select("band", F.col("doc").alias("pivot"), F.col("component").alias("of"))
         )
-        pairs = left.join(done, "band").where("component != of").select(*_pairs("doc", "pivot")).distinct()
-        edges = durable(edges.union(links(pairs)))
-        groups = components(edges)
-        done = done.select("band", "pivot")
-        left = left.select("band", "doc")
+        pairs = left.join(pivots, "band").where("component != of").select(*_pairs("doc", "pivot")).distinct()
+        known = groups.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
+        groups = components(known.union(links(pairs)))
+        left, done = left.select("band", "doc"), pivots.select("band", "pivot")
 
     of_class = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component")
