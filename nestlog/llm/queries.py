@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlog.llm import decontamination, importance, mixing, near_duplicates, token_files
+from nestlog.llm import decontamination, importance, language_model, mixing, near_duplicates, token_files, toxicity
 from nestlog.session import output_root
 
 
@@ -65,3 +65,23 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, and when."""
     return mixing.mixture(_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for each document, learnt from three quarters of the
+    labelled ones; ``held_out`` marks the quarter that is never learnt from."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.score(docs, toxicity.train(docs, known))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of each document, learnt from six sevenths of
+    them; ``held_out`` marks the rest."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = language_model.perplexity(_table(spark, sf_dir, "documents").withColumn("learn", ~held_out))
+    return scores.withColumn("held_out", held_out)
