@@ -14,7 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlog.llm import decontamination, importance, language_model, mixing, near_duplicates, token_files, toxicity
+from nestlog.llm import (
+    decontamination,
+    importance,
+    language_model,
+    mixing,
+    near_duplicates,
+    repeated_text,
+    token_files,
+    toxicity,
+)
 from nestlog.session import output_root
 
 
@@ -85,3 +94,14 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = language_model.perplexity(_table(spark, sf_dir, "documents").withColumn("learn", ~held_out))
     return scores.withColumn("held_out", held_out)
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and what remains."""
+    return repeated_text.remove_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.begin)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -137,3 +137,14 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for ``count`` values from each start."""
     before = np.cumsum(counts) - counts
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
+
+
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of the ``n`` bytes from every position."""
+    out = np.empty(max(len(data) - n + 1, 0), np.uint64)
+    for lo in range(0, len(out), _HASHED_AT_ONCE):
+        part = data[lo : lo + _HASHED_AT_ONCE + n - 1].astype(np.uint64) + np.uint64(1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * _power(_BASE, len(part)))])
+        m = len(part) - n + 1
+        out[lo : lo + m] = (sums[n:] - sums[:-n]) * _power(_INVERSE, m)
+    return mix(out)
