@@ -20,6 +20,7 @@ from nestlog.llm import (
     language_model,
     mixing,
     near_duplicates,
+    neighbours,
     repeated_text,
     token_files,
     toxicity,
@@ -105,3 +106,9 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
