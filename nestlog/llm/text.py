@@ -93,6 +93,8 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of the bytes of each run, from sums over a stretch of
     the data that all its runs share."""
     out = np.empty(len(starts), np.uint64)
+    if not len(starts):
+        return out
     cuts = np.searchsorted(starts, np.arange(0, len(data), _HASHED_AT_ONCE))
     for a, b in zip(cuts, [*cuts[1:], len(starts)], strict=True):
         if a == b:
