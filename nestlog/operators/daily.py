@@ -220,7 +220,7 @@ def longest_sleep_stretch(e: DataFrame) -> DataFrame:
 
 
 # Bottle volume: digits directly followed by 'ml', nothing else.
-VOLUME_ML = r"^([0-9]+)ml$"
+VOLUME_ML = r"^([0-9]+)ml\z"
 
 
 def daily_bottle_volume(e: DataFrame) -> DataFrame:

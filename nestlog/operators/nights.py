@@ -168,11 +168,11 @@ def nap_night_correlation(e: DataFrame) -> DataFrame:
     p = nap_night_pairs(e)
     agg = p.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    ok = (F.col("pairs") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    ok = (F.col("pairs") >= 3) & F.col("x_varies") & F.col("y_varies")
     return agg.select("subject_id", "pairs", F.when(ok, F.col("r")).alias("r"))
 
 

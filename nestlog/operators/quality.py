@@ -79,8 +79,8 @@ def type_label_variants(parsed: DataFrame) -> DataFrame:
     """Type values that differ from a known label only by case or surrounding
     white space, with the label they stand for and their line count."""
     known = F.array(*[F.lit(t) for t in ACTIVITY_TYPES])
-    folded = F.lower(F.trim(F.col("type")))
-    canonical = F.filter(known, lambda k: F.lower(k) == folded)[0]
+    folded = F.lower(F.regexp_replace("type", r"^\s+|\s+\z", ""))
+    canonical = F.get(F.filter(known, lambda k: F.lower(k) == folded), 0)
     counts = parsed.filter(F.col("type").isNotNull()).groupBy("type").agg(
         F.count(F.lit(1)).alias("lines")
     )

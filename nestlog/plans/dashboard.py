@@ -94,7 +94,11 @@ def build_dashboard(
         spark,
         f"{root}/reports",
         {**parts, SUBJECTS_PART: subjects},
-        meta={"kind": "base", "since_date": None if since_date is None else str(since_date)},
+        meta={
+            "kind": "base",
+            "since_date": None if since_date is None else str(since_date),
+            "log_version": store.versions(spark, log_root)[-1].number,
+        },
     )
     _check_counts(spark, version, parts)
     return read_report(spark, root, "headline_metrics")
@@ -129,19 +133,22 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, batch_raw: DataFrame, root: str) -> DataFrame:
     """Merge newly arrived raw lines and recompute every report for the
-    subjects they touch; returns those subjects' headline metrics."""
+    subjects they touch; returns those subjects' headline metrics.
+
+    Every version of the reports names the log version that it covers. A run
+    that stopped after merging its lines is thus made good by the next one.
+    """
     log_root = f"{root}/parsed_log"
     chain = _report_chain(spark, root)
     if not chain:
         return build_dashboard(spark, batch_raw, root)
     since_date = chain[0].meta.get("since_date")
-    mark = ingest.high_water_mark(spark, log_root)
-    fresh = batch_raw
-    if mark is not None:
-        fresh = batch_raw.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
-    touched = fresh.select("subject_id").distinct()
-    if ingest.merge_batch(spark, batch_raw, log_root) is None:
+    ingest.merge_batch(spark, batch_raw, log_root)
+    covered = chain[-1].meta.get("log_version", 0)
+    newer = [v for v in store.versions(spark, log_root) if v.number > covered]
+    if not newer:
         return spark.read.parquet(chain[-1].part("headline_metrics")).limit(0)
+    touched = ingest.subjects_of(spark, newer)
     # Trimming and ranking depend on a subject's whole history, so touched
     # subjects are recomputed from all of their stored lines.
     touched = _materialize(spark, touched, f"{root}/touched")
@@ -152,7 +159,7 @@ def refresh_dashboard(spark: SparkSession, batch_raw: DataFrame, root: str) -> D
         spark,
         f"{root}/reports",
         {**parts, SUBJECTS_PART: touched},
-        meta={"kind": "refresh"},
+        meta={"kind": "refresh", "log_version": newer[-1].number},
     )
     return spark.read.parquet(version.part("headline_metrics"))
 

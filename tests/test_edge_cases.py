@@ -168,3 +168,24 @@ def test_wall_clock_ignores_daylight_saving(spark):
         assert got[2] == 180 * 60_000_000 and got[3] == 40 * 60_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_correlation_is_null_without_spread(spark):
+    days = range(1, 9)
+    lines = [sleep(d, f"2024-03-{d:02} 13:00", f"2024-03-{d:02} 14:00") for d in days]
+    lines += [sleep(10 + d, f"2024-03-{d:02} 20:00", f"2024-03-{d + 1:02} 0{d % 3 + 3}:00") for d in days]
+    (row,) = nights.nap_night_correlation(enriched(spark, lines)).collect()
+    assert row.pairs >= 3 and row.r is None
+
+
+def test_label_variants_skip_unknown_labels(spark):
+    start = "2024-03-02 09:00"
+    labels = ["Bath", "Sleep\t", " feed", "Sleep"]
+    lines = [(n, label, start, None, None, None, None) for n, label in enumerate(labels, 1)]
+    found = quality.type_label_variants(parse_lines(raw_df(spark, raw_rows(lines)))).collect()
+    assert {(r.type, r.canonical) for r in found} == {("Sleep\t", "Sleep"), (" feed", "Feed")}
+
+
+def test_a_time_followed_by_a_line_break_is_unreadable(spark):
+    lines = [sleep(1, "2024-03-02 09:05\n", None)]
+    assert parse_lines(raw_df(spark, raw_rows(lines))).count() == 0

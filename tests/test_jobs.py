@@ -53,3 +53,25 @@ def test_refresh_equals_full_rebuild(spark, data_root):
     dashboard.build_dashboard(spark, raw, full)
     for name in dashboard.REPORTS:
         assert same(dashboard.read_report(spark, inc, name), dashboard.read_report(spark, full, name)), name
+
+
+def test_batches_in_any_order_give_the_full_load(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first, rest = split(read_activity_log(spark, folder))
+    root = tempfile.mkdtemp(prefix="run-store-", dir="/tmp") + "/log"
+    ingest.write_base(spark, rest, root)
+    assert ingest.merge_batch(spark, first, root) is not None
+    assert same(ingest.read_parsed_log(spark, root), load_parsed_log(spark, folder))
+
+
+def test_refresh_makes_good_a_run_that_stopped_after_the_merge(spark, data_root):
+    raw = read_activity_log(spark, os.path.join(data_root, "sf0.001"))
+    first, rest = split(raw)
+    root = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    dashboard.build_dashboard(spark, first, root)
+    ingest.merge_batch(spark, rest, f"{root}/parsed_log")
+    assert dashboard.refresh_dashboard(spark, rest, root).count() > 0
+    full = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    dashboard.build_dashboard(spark, raw, full)
+    for name in ("headline_metrics", "daily_sleep_hours"):
+        assert same(dashboard.read_report(spark, root, name), dashboard.read_report(spark, full, name)), name
