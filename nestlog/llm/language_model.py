@@ -5,8 +5,8 @@ sorted array of 64-bit hashes with an array of counts beside it. To learn the
 counts of the whole corpus, each block sends its arrays, cut by hash range, to
 the shards of the model; a shard merges what it gets and answers each block with
 the totals of the hashes that the block asked for. A worker thus maps the part
-of the model that its block needs straight from the Arrow buffers it receives
-and finds n-grams by binary search. No worker holds the whole model, and what is
+of the model that its block needs straight from the Arrow buffers it receives,
+in the order of its own sorted n-grams. No worker holds the whole model, and what is
 sent grows in proportion to the corpus.
 
 Counts are needed from the longest n-grams down: each distinct n-gram counts
@@ -64,7 +64,7 @@ def _to_blocks(order: int, size: int):
             words = np.full(ends[-1], _BEGIN)
             words[text.spread(ends - lengths + order - 1, n)] = hashes
             words[ends - 1] = _END
-            distinct, tokens = np.unique(words, return_inverse=True)
+            distinct, _, tokens = text.grouped(words)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([block]),
@@ -87,7 +87,8 @@ class _Block:
     def __init__(self, row: dict, order: int) -> None:
         self.docs = np.frombuffer(row["docs"], np.int64)
         self.lengths = np.frombuffer(row["lengths"], np.int64)
-        self.words = np.frombuffer(row["words"], np.uint64)[_unpack(row["tokens"])[0]]
+        self.distinct, self.tokens = np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"])[0]
+        self.words = self.distinct[self.tokens]
         begins = np.cumsum(self.lengths) - self.lengths
         counts = self.lengths - order + 1
         self.real = text.spread(begins + order - 1, counts)
@@ -99,11 +100,20 @@ class _Block:
             longer[1:] = text.mix(self.grams[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + self.words[1:])
             self.grams.append(longer)
 
-    def keys(self, k: int) -> np.ndarray:
-        """The sorted distinct n-grams of k words, contexts included."""
-        longest = k == len(self.grams) - 1
-        at = self.real if longest else np.union1d(self.real, self.real - 1)
-        return np.unique(self.grams[k][at])
+    def level(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted distinct n-grams of k words, contexts included; where
+        each is found; and for each token the index of the one it ends."""
+        if k == 1:
+            return self.distinct, np.zeros(0, int), self.tokens
+        at = self.real
+        if k < len(self.grams) - 1:
+            wanted = np.zeros(len(self.words), bool)
+            wanted[self.real] = wanted[self.real - 1] = True
+            at = np.flatnonzero(wanted)
+        keys, where, index = text.grouped(self.grams[k][at])
+        places = np.zeros(len(self.words), np.int64)
+        places[at] = index
+        return keys, at[where], places
 
 
 def _ask(block: int, keys: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
@@ -127,8 +137,8 @@ def _asked_longest(order: int, shard_bits: int):
         for rows in batches:
             for row in rows.to_pylist():
                 block = _Block(row, order)
-                keys, at = np.unique(block.grams[order][block.real], return_inverse=True)
-                counts = np.bincount(at[block.learnt], minlength=len(keys))
+                keys, _, places = block.level(order)
+                counts = np.bincount(places[block.real[block.learnt]], minlength=len(keys))
                 yield _ask(row["block"], keys, counts[None], shard_bits)
 
     return run
@@ -141,7 +151,7 @@ def _merged(columns: int):
         sizes = [len(r["keys"]) // 8 for r in rows]
         keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
         counts = np.concatenate([_unpack(r["counts"], columns) for r in rows], axis=1)
-        distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, first, at = text.grouped(keys)
         totals = np.stack([np.bincount(at, weights=c, minlength=len(distinct)) for c in counts]).astype(np.int64)
         # One block speaks for each n-gram when shorter ones are counted.
         owned = np.zeros(len(keys), bool)
@@ -199,22 +209,17 @@ def _asked_shorter(k: int, order: int, shard_bits: int):
             for row in rows.to_pylist():
                 block = _Block(row, order)
                 totals, owned = _level(row[f"level{k + 1}"], _columns(k + 1, order))
-                longer = block.keys(k + 1)
-                at = block.real if k + 1 == order else np.union1d(block.real, block.real - 1)
-                where = at[np.unique(block.grams[k + 1][at], return_index=True)[1]]
+                _, where, _ = block.level(k + 1)
                 speaks = owned & (totals[0] > 0)
                 where, count = where[speaks], totals[0][speaks]
-                assert len(longer) == len(speaks)
-                keys = block.keys(k)
-                tail = np.searchsorted(keys, block.grams[k][where])
-                head = np.searchsorted(keys, block.grams[k][where - 1])
+                keys, _, places = block.level(k)
+                tail, head = places[where], places[where - 1]
                 size = len(keys)
                 columns = [np.bincount(tail, minlength=size)]
                 columns += [np.bincount(head[c], minlength=size) for c in (count == 1, count == 2, count > 2)]
                 columns += [np.bincount(head, weights=count, minlength=size)]
                 if k == 1:
-                    seen = np.searchsorted(keys, block.words[block.real[block.learnt]])
-                    columns += [np.bincount(seen, minlength=size)]
+                    columns += [np.bincount(places[block.real[block.learnt]], minlength=size)]
                 yield _ask(row["block"], keys, np.stack(columns), shard_bits)
 
     return run
@@ -241,8 +246,8 @@ def _scored(order: int, summaries: dict[int, list[int]]):
                 context = None
                 for k in range(1, order + 1):
                     totals, _ = _level(row[f"level{k}"], _columns(k, order))
-                    keys, less = block.keys(k), discounts(summaries[k])
-                    own = np.searchsorted(keys, block.grams[k][block.real])
+                    (_, _, places), less = block.level(k), discounts(summaries[k])
+                    own = places[block.real]
                     count = totals[0][own]
                     if k == 1:
                         ones, twos, _, _, often, total = summaries[1][:6]
@@ -254,7 +259,7 @@ def _scored(order: int, summaries: dict[int, list[int]]):
                     kept = np.maximum(count - less[np.minimum(count, 3)], 0)
                     chance = np.where(total > 0, (kept + rest * chance) / np.maximum(total, 1), chance)
                     if k < order:
-                        context = totals[:, np.searchsorted(keys, block.grams[k][block.real - 1])]
+                        context = totals[:, places[block.real - 1]]
                 base = np.log10((seen + 1) / (tokens_learnt + distinct + 1))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -150,3 +150,15 @@ def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
         m = len(part) - n + 1
         out[lo : lo + m] = (sums[n:] - sums[:-n]) * _power(_INVERSE, m)
     return mix(out)
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values, where each is found, and the index of every
+    value among them."""
+    order = np.argsort(values)
+    in_order = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = in_order[1:] != in_order[:-1]
+    index = np.empty(len(values), np.int64)
+    index[order] = np.cumsum(new) - 1
+    return in_order[new], order[new], index
