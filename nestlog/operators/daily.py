@@ -97,24 +97,44 @@ def _daily_rollup(e: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def headline_from_daily(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _headline(over=lambda total: total) -> list[Column]:
     """The four headline figures from the per-day rollup.
 
     Each is a mean over the dates that have a row of that activity, rounded
-    half to even to a whole number, and null when no date qualifies.
+    half to even to a whole number, and null when no date qualifies. ``over``
+    can turn the aggregates into running ones.
     """
     has_sleep = F.col("sleeps") > 0
     has_feed = F.col("feeds") > 0
     share = _night_share(F.col("night_us"), F.col("sleep_us"))
-    sleep_us = F.coalesce(F.col("sleep_us"), F.lit(0))
-    return days.groupBy(*keys).agg(
-        F.bround(
-            F.sum(F.when(has_sleep, sleep_us)) / F.count(F.when(has_sleep, 1)) / F.lit(float(HOUR_US)),
-            0,
-        ).cast("long").alias("sleep_hours_per_day"),
-        F.bround(F.avg(F.when(has_sleep, F.col("sleeps"))), 0).cast("long").alias("sleeps_per_day"),
-        F.bround(F.avg(F.when(has_sleep, share)) * 100, 0).cast("long").alias("night_sleep_pct"),
-        F.bround(F.avg(F.when(has_feed, F.col("feeds"))), 0).cast("long").alias("feeds_per_day"),
+    sleep_us = over(F.sum(F.when(has_sleep, F.coalesce(F.col("sleep_us"), F.lit(0)))))
+    sleep_days = over(F.count(F.when(has_sleep, 1)))
+    figures = {
+        "sleep_hours_per_day": sleep_us / sleep_days / F.lit(float(HOUR_US)),
+        "sleeps_per_day": over(F.avg(F.when(has_sleep, F.col("sleeps")))),
+        "night_sleep_pct": over(F.avg(F.when(has_sleep, share))) * 100,
+        "feeds_per_day": over(F.avg(F.when(has_feed, F.col("feeds")))),
+    }
+    return [F.bround(figure, 0).cast("long").alias(name) for name, figure in figures.items()]
+
+
+def headline_from_daily(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The headline figures of each group of the per-day rollup."""
+    return days.groupBy(*keys).agg(*_headline())
+
+
+def headline_metrics_by_since_date(e: DataFrame) -> DataFrame:
+    """The headline figures for every start date a reader can choose: those of
+    a subject's rows from that date on, for each date with any row."""
+    onwards = (
+        Window.partitionBy("subject_id")
+        .orderBy(F.desc("start_date"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return _daily_rollup(e, ["subject_id"]).select(
+        "subject_id",
+        F.col("start_date").alias("since_date"),
+        *_headline(lambda total: total.over(onwards)),
     )
 
 
@@ -283,7 +303,7 @@ SELECT subject_id, start_date,
 FROM e WHERE type = 'Sleep' GROUP BY 1, 2
 """)
 
-HEADLINE_METRICS_SQL = _sql("""
+_DAYS = """
 , days AS (
   SELECT subject_id, start_date,
          count(*) FILTER (WHERE type = 'Sleep') AS sleeps,
@@ -292,15 +312,25 @@ HEADLINE_METRICS_SQL = _sql("""
          count(*) FILTER (WHERE type = 'Feed') AS feeds
   FROM e GROUP BY 1, 2
 )
-SELECT subject_id,
+"""
+
+_HEADLINE = """
   CAST(round_even(sum(coalesce(sleep_us, 0)) FILTER (WHERE sleeps > 0)
        / count(*) FILTER (WHERE sleeps > 0) / 3600000000.0, 0) AS BIGINT) AS sleep_hours_per_day,
   CAST(round_even(avg(sleeps) FILTER (WHERE sleeps > 0), 0) AS BIGINT) AS sleeps_per_day,
   CAST(round_even(avg(CASE WHEN sleep_us <> 0 THEN CAST(coalesce(night_us, 0) AS DOUBLE) / sleep_us END)
        FILTER (WHERE sleeps > 0) * 100, 0) AS BIGINT) AS night_sleep_pct,
   CAST(round_even(avg(feeds) FILTER (WHERE feeds > 0), 0) AS BIGINT) AS feeds_per_day
-FROM days GROUP BY 1
-""")
+"""
+
+HEADLINE_METRICS_SQL = _sql(_DAYS + "SELECT subject_id," + _HEADLINE + "FROM days GROUP BY 1")
+
+HEADLINE_METRICS_BY_SINCE_DATE_SQL = _sql(_DAYS + """
+, later AS (
+  SELECT a.subject_id, a.start_date AS since_date, b.sleeps, b.sleep_us, b.night_us, b.feeds
+  FROM days a JOIN days b ON a.subject_id = b.subject_id AND b.start_date >= a.start_date
+)
+SELECT subject_id, since_date,""" + _HEADLINE + "FROM later GROUP BY 1, 2")
 
 SUBJECT_SLEEP_SUMMARY_SQL = _sql("""
 SELECT subject_id, min(start_date) AS first_date, max(start_date) AS last_date,

@@ -45,15 +45,19 @@ def evening_date():
     return F.timestamp_add("HOUR", F.lit(-NIGHT_END_HOUR), F.col("mid_ts")).cast("date")
 
 
-def nightly_mean_sleep_evening(e: DataFrame) -> DataFrame:
-    """Mean Night-sleep length in hours per subject and evening date."""
+def _evening_means(e: DataFrame) -> DataFrame:
     return (
         _night_sleeps(e)
         .groupBy("subject_id", evening_date().alias("night_date"))
-        .agg(to_hours(_mean_us()).alias("mean_hours"))
+        .agg(_mean_us().alias("mean_us"))
     )
 
 
+def nightly_mean_sleep_evening(e: DataFrame) -> DataFrame:
+    """Mean Night-sleep length in hours per subject and evening date."""
+    return _evening_means(e).select("subject_id", "night_date", to_hours(F.col("mean_us")).alias("mean_hours"))
+
+
 def nightly_total_sleep(e: DataFrame) -> DataFrame:
     """Total Night-sleep per subject and evening date, with piece count and
     the longest piece."""
@@ -147,6 +151,35 @@ def worst_days_stats(e: DataFrame, k: int = 10) -> DataFrame:
     return days_stats(e, worst_nights(e, k))
 
 
+def days_before_best_and_worst_nights(e: DataFrame, k: int = 10) -> DataFrame:
+    """Nap figures of the days that led into each subject's ``k`` longest
+    (``ranking`` 'best') and ``k`` shortest ('worst') nights.
+
+    A night carries the date of its evening, so the naps are those of the hours
+    before it. Unknown means rank last, and of equal nights the earlier one is
+    first. ``rank`` is a night's place before nights without a nap row go.
+    """
+    mean = F.col("mean_us")
+    place = lambda order: F.row_number().over(Window.partitionBy("subject_id").orderBy(order, "night_date"))
+    ranked = (
+        _evening_means(e)
+        .withColumns({"best": place(mean.desc_nulls_last()), "worst": place(mean.asc_nulls_last())})
+        .unpivot(["subject_id", "night_date", "mean_us"], ["best", "worst"], "ranking", "rank")
+        .filter(F.col("rank") <= k)
+    )
+    naps = daytime_nap_stats(e).withColumnRenamed("start_date", "night_date")
+    return ranked.join(naps, ["subject_id", "night_date"]).select(
+        "subject_id",
+        "ranking",
+        "night_date",
+        "rank",
+        "nap_hours",
+        "naps",
+        "hours_per_nap",
+        round_hours(mean, 2).alias("night_mean_hours"),
+    )
+
+
 def nap_night_pairs(e: DataFrame) -> DataFrame:
     """Per subject and date d: x = unrounded nap hours of d, y = mean
     Night-sleep hours of the night labelled d (non-null)."""
@@ -288,3 +321,21 @@ SELECT subject_id, count(*) AS pairs, regr_slope(y, x) AS slope, regr_intercept(
        CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM xy GROUP BY 1 HAVING count(*) >= 3 AND var_pop(x) > 0
 """)
+
+DAYS_BEFORE_BEST_AND_WORST_NIGHTS_SQL = _sql(_NIGHTLY + """
+, evenings AS (
+  SELECT subject_id, CAST(mid_ts - INTERVAL 6 HOUR AS DATE) AS night_date,
+         CAST(sum(duration_us) / count(duration_us) AS DOUBLE) AS mean_us
+  FROM e WHERE type = 'Sleep' AND period = 'Night' GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, 'best' AS ranking, CAST(row_number() OVER (PARTITION BY subject_id
+         ORDER BY mean_us DESC NULLS LAST, night_date) AS INTEGER) AS rank FROM evenings
+  UNION ALL
+  SELECT *, 'worst', CAST(row_number() OVER (PARTITION BY subject_id
+         ORDER BY mean_us ASC NULLS LAST, night_date) AS INTEGER) FROM evenings
+)
+SELECT r.subject_id, r.ranking, r.night_date, r.rank, n.nap_hours, n.naps, n.hours_per_nap,
+       round(r.mean_us / 36000000.0, 0) / 100.0 AS night_mean_hours
+FROM ranked r JOIN naps n ON n.subject_id = r.subject_id AND n.start_date = r.night_date WHERE r.rank <= 10
+""")

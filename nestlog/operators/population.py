@@ -9,11 +9,12 @@ tasks, so no date or age bucket is gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestlog.functions.time import MINUTE_US
+from nestlog.functions.time import MINUTE_US, to_hours
 from nestlog.operators.daily import SLEEP, is_type
+from nestlog.operators.nights import daytime_nap_totals, nightly_mean_sleep_evening
 
 # Relative standard deviation of the HyperLogLog sketch behind the
 # approximate distinct counts; 1% keeps counts well within 5%.
@@ -64,6 +65,43 @@ def _with_age_days(daily: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def nap_effect_by_age(e: DataFrame, subjects: DataFrame) -> DataFrame:
+    """How a day's naps go with the sleep of the night after, by age in months
+    (of 30 days).
+
+    Each child is compared with its own means of that month, so that children
+    who sleep more at any time don't count as an effect. ``slope`` is hours of
+    mean night sleep per nap hour, ``r`` the correlation; null without spread.
+    """
+    naps = daytime_nap_totals(e).select("subject_id", "start_date", to_hours(F.col("nap_us")).alias("x"))
+    nights = nightly_mean_sleep_evening(e).filter(F.col("mean_hours").isNotNull()).select(
+        "subject_id", F.col("night_date").alias("start_date"), F.col("mean_hours").alias("y")
+    )
+    pairs = _with_age_days(naps.join(nights, ["subject_id", "start_date"]), subjects).withColumn(
+        "age_month", F.floor(F.col("age_days") / 30).cast("int")
+    )
+    own = Window.partitionBy("subject_id", "age_month")
+
+    def apart(c: str):
+        """Distance from the child's mean, exactly 0 where the value never changes."""
+        return F.when(F.min(c).over(own) < F.max(c).over(own), F.col(c) - F.avg(c).over(own)).otherwise(0.0)
+
+    sums = pairs.withColumns({"dx": apart("x"), "dy": apart("y")}).groupBy("age_month").agg(
+        F.count_distinct("subject_id").alias("subjects"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum(F.col("dx") * F.col("dy")).alias("xy"),
+        F.sum(F.col("dx") * F.col("dx")).alias("xx"),
+        F.sum(F.col("dy") * F.col("dy")).alias("yy"),
+    )
+    return sums.select(
+        "age_month",
+        "subjects",
+        "pairs",
+        F.try_divide("xy", "xx").alias("slope"),
+        F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")).alias("r"),
+    )
+
+
 def sleep_by_age_week(daily: DataFrame, subjects: DataFrame) -> DataFrame:
     """Mean daily sleep hours across subjects by age in whole weeks."""
     aged = _with_age_days(daily, subjects).withColumn(
@@ -150,3 +188,31 @@ SELECT age_week, count(DISTINCT subject_id) AS subjects, count(*) AS days,
        sum(sleep_hours) / count(*) AS mean_sleep_hours
 FROM aged GROUP BY 1
 """)
+
+NAP_EFFECT_BY_AGE_SQL = _sql("""
+, naps AS (
+  SELECT subject_id, start_date AS d, coalesce(sum(duration_us), 0) / 3600000000.0 AS x
+  FROM e WHERE type = 'Sleep' AND period = 'Day' GROUP BY 1, 2
+),
+evenings AS (
+  SELECT subject_id, CAST(mid_ts - INTERVAL 6 HOUR AS DATE) AS d,
+         CAST(sum(duration_us) / count(duration_us) AS DOUBLE) / 3600000000.0 AS y
+  FROM e WHERE type = 'Sleep' AND period = 'Night' GROUP BY 1, 2
+),
+pairs AS (
+  SELECT n.subject_id, CAST(date_diff('day', s.birth_date, n.d) // 30 AS INTEGER) AS age_month, n.x, v.y
+  FROM naps n JOIN evenings v ON v.subject_id = n.subject_id AND v.d = n.d
+  JOIN subjects s ON s.subject_id = n.subject_id
+  WHERE v.y IS NOT NULL AND n.d >= s.birth_date
+),
+apart AS (
+  SELECT *, CASE WHEN min(x) OVER w < max(x) OVER w THEN x - avg(x) OVER w ELSE 0 END AS dx,
+         CASE WHEN min(y) OVER w < max(y) OVER w THEN y - avg(y) OVER w ELSE 0 END AS dy
+  FROM pairs WINDOW w AS (PARTITION BY subject_id, age_month)
+)
+SELECT age_month, count(DISTINCT subject_id) AS subjects, count(*) AS pairs,
+       CASE WHEN sum(dx * dx) > 0 THEN sum(dx * dy) / sum(dx * dx) END AS slope,
+       CASE WHEN sum(dx * dx) > 0 AND sum(dy * dy) > 0
+            THEN sum(dx * dy) / sqrt(sum(dx * dx) * sum(dy * dy)) END AS r
+FROM apart GROUP BY 1
+""")
