@@ -71,15 +71,22 @@ def _segments(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text.blocks(batches, size=_BLOCK_BYTES):
             doc, begin, n, anchor, segment = segments(data, offsets, length)
+            # A line repeated throughout a document is one row with all its places.
+            order = np.lexsort((begin, segment, anchor, doc))
+            doc, begin, n, anchor, segment = (x[order] for x in (doc, begin, n, anchor, segment))
+            new = np.ones(len(doc), bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1])
+            first = np.flatnonzero(new)
+            places = pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)), pa.int32()), pa.array(begin, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor.view(np.int64)),
-                    pa.array(segment.view(np.int64)),
-                    rows.column("key").take(pa.array(doc)),
-                    pa.array(begin),
-                    pa.array(n),
+                    pa.array(anchor[first].view(np.int64)),
+                    pa.array(segment[first].view(np.int64)),
+                    rows.column("key").take(pa.array(doc[first])),
+                    places,
+                    pa.array(n[first]),
                 ],
-                names=["anchor", "segment", "key", "begin", "n"],
+                names=["anchor", "segment", "key", "begins", "n"],
             )
 
     return run
@@ -238,14 +245,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
     )
     found = (
         keyed.select("key", "text")
-        .mapInArrow(_segments(length), "anchor long, segment long, key long, begin long, n long")
+        .mapInArrow(_segments(length), "anchor long, segment long, key long, begins array<long>, n long")
         .repartition("anchor")
     )
-    common = found.groupBy("anchor").agg(F.count("*").alias("anchors")).where("anchors > 1")
+    common = found.groupBy("anchor").agg(F.sum(F.size("begins")).alias("anchors")).where("anchors > 1")
     found = durable(found.join(common.select("anchor"), "anchor"))
     kinds = durable(
         found.groupBy("anchor", "segment").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "begin", "n")).alias("one")
+            F.sum(F.size("begins")).alias("copies"),
+            F.min(F.struct("key", F.col("begins")[0].alias("begin"), "n")).alias("one"),
         )
     )
     # Segments that are all equal need no comparison.
@@ -280,7 +288,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
     )
     begin = F.col("begin") + F.col("at")
     ranges = (
-        found.join(marks, ["anchor", "segment"])
+        found.drop("n")
+        .join(marks, ["anchor", "segment"])
+        .withColumn("begin", F.explode("begins"))
         .groupBy("key")
         .agg(F.collect_set(F.struct(begin.alias("begin"), (begin + F.col("count") + (length - 1)).alias("end"))).alias("ranges"))
     )
