@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestlog.llm import text
@@ -246,10 +246,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
     found = (
         keyed.select("key", "text")
         .mapInArrow(_segments(length), "anchor long, segment long, key long, begins array<long>, n long")
-        .repartition("anchor")
+        .withColumn("anchors", F.sum(F.size("begins")).over(Window.partitionBy("anchor")))
     )
-    common = found.groupBy("anchor").agg(F.sum(F.size("begins")).alias("anchors")).where("anchors > 1")
-    found = durable(found.join(common.select("anchor"), "anchor"))
+    found = durable(found.where("anchors > 1").drop("anchors"))
     kinds = durable(
         found.groupBy("anchor", "segment").agg(
             F.sum(F.size("begins")).alias("copies"),
