@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from nestlog.llm import text
 from nestlog.llm.lineage import durable
 
-ORDER = 2
+ORDER = 5
 BLOCK_BYTES = 16 << 20
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
@@ -301,7 +301,7 @@ def perplexity(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYT
         if k == order:
             asked = blocks.mapInArrow(_asked_longest(order, shard_bits), _ASKED)
         else:
-            asked = levels.mapInArrow(_asked_shorter(k, order, shard_bits), _ASKED)
+            asked = blocks.join(of_block, "block").mapInArrow(_asked_shorter(k, order, shard_bits), _ASKED)
         answers = durable(
             asked.repartition(1 << shard_bits, "shard")
             .sortWithinPartitions("shard", "block")

@@ -209,6 +209,35 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark, docs, no
     assert language_model.perplexity(no_docs.withColumn("learn", F.lit(True)), order=order).count() == 0
 
 
+def test_language_model_sees_four_words_of_context(docs):
+    order, learnt = 5, [i for i in range(len(TEXTS)) if i % 5]
+    padded = {i: [0] * (order - 1) + WORD.findall(low(t)) + [1] for i, t in enumerate(TEXTS)}
+    grams = lambda i, k: [tuple(padded[i][e - k : e]) for e in range(order, len(padded[i]) + 1)]
+    counts = {order: collections.Counter(g for i in learnt for g in grams(i, order))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = collections.Counter(g[1:] for g in counts[k + 1])
+    levels = []
+    for k in range(1, order + 1):
+        less = language_model.discounts([list(counts[k].values()).count(n) for n in (1, 2, 3, 4)])
+        total, rest = collections.Counter(), collections.Counter()
+        for g, n in counts[k].items():
+            total[g[:-1]] += n
+            rest[g[:-1]] += less[min(n, 3)]
+        levels.append((less, total, rest))
+    found = by_id(language_model.perplexity(docs.withColumn("learn", F.col("doc_id") % 5 != 0), block_bytes=3000))
+    for i in padded:
+        score = 0
+        for gram in grams(i, order):
+            chance = 1 / (len(counts[1]) + 1)
+            for k, (less, total, rest) in enumerate(levels, 1):
+                g = gram[-k:]
+                if total[g[:-1]]:
+                    n = counts[k][g]
+                    chance = (max(n - less[min(n, 3)], 0) + rest[g[:-1]] * chance) / total[g[:-1]]
+            score += math.log10(chance)
+        assert found[i].score == pytest.approx(score), i
+
+
 def test_toxicity_on_held_out_documents(spark, no_docs):
     rng = random.Random(2)
     # Made-up insults stand for what makes a text toxic.
