@@ -307,3 +307,22 @@ def test_quotes_become_links(spark):
         (2, 1): [(1, None, "")],
     }
     assert quotations.linked_conversations(df.limit(0)).count() == 0
+
+
+def test_quotes_link_to_the_latest_turn_that_says_the_passage(spark):
+    # An invented exchange whose lines recur.
+    rows = [
+        (0, "Hi"),
+        (2, "Ship it"),
+        (5, "Hi\nShip it"),
+        (6, "Hi\nShip it\nnow"),
+        (7, "Ship it\nHi"),
+        (8, "> Hi\n> Ship it\nDone."),
+        (9, "> Ship it\n> now\nYes."),
+        (150, "> Hi\n> [...]\n> now\nShortened."),
+        (350, "> Ship it\n> Hi\nLate."),
+        (351, "> never said\nNone."),
+    ]
+    df = spark.createDataFrame([(1, t, "user", x) for t, x in rows], "conv_id long, turn int, role string, text string")
+    parents = {r.turn: r.parent for r in quotations.replies(df).collect()}
+    assert parents == {0: None, 2: None, 5: None, 6: None, 7: None, 8: 6, 9: 6, 150: 6, 350: 7, 351: None}
