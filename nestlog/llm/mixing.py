@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestlog.llm.lineage import durable
+from nestlog.llm.rows import KEY, keyed
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # Change of weight from start to end: heavy sources lead, light ones follow.
@@ -116,17 +117,20 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix in training order, with their own columns.
 
     A document taken several times is there as often. Where the demand of its
-    source ends within it, its text ends there too. Rows must have distinct
-    doc_ids; repeated ones count once.
+    source ends within it, its text ends there too. Rows with the same
+    doc_id and text count once; different texts are documents of their own, also
+    with one doc_id or none.
     """
-    taken = mixture(docs.dropDuplicates(["doc_id"])).select("doc_id", "size", F.explode("positions").alias("at"))
+    rows = keyed(docs).dropDuplicates([KEY])
+    taken = mixture(rows.select(F.col(KEY).alias("doc_id"), "source", "text")).select(
+        F.col("doc_id").alias(KEY), "size", F.explode("positions").alias("at")
+    )
     words = F.expr(f"array_join(slice(split(text, '{_WORD_END}'), 1, cast(at.words as int)), '')")
     text = F.when(F.col("at.words") < F.col("size"), words).otherwise(F.col("text"))
     ordered = (
-        docs.dropDuplicates(["doc_id"])
-        .join(taken, "doc_id")
+        rows.join(taken, KEY)
         .withColumn("text", text)
-        .repartitionByRange("at.position", "doc_id")
-        .sortWithinPartitions("at.position", "doc_id")
+        .repartitionByRange("at.position", KEY)
+        .sortWithinPartitions("at.position", KEY)
     )
     return ordered.select(docs.columns)

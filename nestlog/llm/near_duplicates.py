@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from nestlog.llm import text
 from nestlog.llm.graph import components
 from nestlog.llm.lineage import durable
+from nestlog.llm.rows import KEY, keyed
 
 REGISTERS = 128
 MANTISSA_BITS = 10
@@ -282,8 +283,13 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs).where("kept")
-    lone = docs.where("doc_id IS NULL")
-    ids = kept.where("doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(lone)
+    """One document of each group of near duplicates, with all its columns.
+
+    Different texts with one doc_id are documents of their own. Rows without a
+    doc_id are all kept.
+    """
+    known = keyed(docs.where("doc_id IS NOT NULL"))
+    kept = near_duplicates(known.select(F.col(KEY).alias("doc_id"), "text")).where("kept")
+    ids = kept.select(F.col("doc_id").alias(KEY)).distinct()
+    one = known.join(ids, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    return one.union(docs.where("doc_id IS NULL"))

@@ -326,3 +326,12 @@ def test_quotes_link_to_the_latest_turn_that_says_the_passage(spark):
     df = spark.createDataFrame([(1, t, "user", x) for t, x in rows], "conv_id long, turn int, role string, text string")
     parents = {r.turn: r.parent for r in quotations.replies(df).collect()}
     assert parents == {0: None, 2: None, 5: None, 6: None, 7: None, 8: 6, 9: 6, 150: 6, 350: 7, 351: None}
+
+
+def test_texts_that_share_a_doc_id_or_have_none_are_kept(spark):
+    texts = [(1, "a b c d e f"), (1, "g h i j k l"), (1, "g h i j k l"), (2, "m n o"), (None, "p q"), (None, "r s t")]
+    df = spark.createDataFrame([(i, t, "web") for i, t in texts], "doc_id long, text string, source string")
+    for stage in (near_duplicates.without_near_duplicates, mixing.mixed):
+        found = stage(df)
+        assert found.columns == df.columns
+        assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == sorted({(i or 0, t) for i, t in texts})
