@@ -106,6 +106,12 @@ def test_near_duplicates(docs, no_docs, monkeypatch, small_band):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_the_estimate_drops_practically_no_pair_at_the_threshold():
+    n, p = near_duplicates.REGISTERS, near_duplicates.PERCENT / 100
+    too_few = range(math.ceil(n * (p - near_duplicates.ESTIMATE_SLACK)))
+    assert sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in too_few) < 1e-9
+
+
 def test_benchmark_hits(spark, docs, no_docs):
     items = [("a", " ".join(TEXTS[5].split()[:30])), ("b", "one TWO"), ("b", "one two"), ("c", None), ("d", "12")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
