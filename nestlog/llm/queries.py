@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlog.llm import (
+    alignment,
+    clusters,
     decontamination,
     importance,
     language_model,
     mixing,
     near_duplicates,
     neighbours,
+    personal_data,
     repeated_text,
     token_files,
     toxicity,
@@ -37,6 +40,11 @@ def byte_bpe(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe(folder: str | None = None) -> str:
+    """The sentencepiece model in ``folder`` or $TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in benchmark passages, and of which items."""
     hits = decontamination.benchmark_hits(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
@@ -112,3 +120,28 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, sf_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every vector, its distance from the centroid, and how
+    tight the clusters are."""
+    return clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well two tokenizations of each document go together."""
+    return alignment.align(_table(spark, sf_dir, "documents"), byte_bpe(), piece_bpe())
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data. The first four kinds are
+    counted, and their spans have a digest of their own."""
+    counted = personal_data.KINDS[:4]
+    written = lambda spans: f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.begin, s.end)), ',')"
+    base = f"filter(spans, s -> s.kind IN {counted})"
+    return personal_data.personal_data(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in counted),
+        F.sha2(F.expr(written(base)), 256).alias("base_sha256"),
+        F.expr(written("spans")).alias("spans"),
+    )
