@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from nestlog.llm import text
 from nestlog.llm.lineage import durable
 
-UNIT_LINKS = 4_000_000
-_REMEMBERED = 2_000_000
+UNIT_LINKS = 2_000_000
+_BLOCK_BYTES = 2 << 20
+_REMEMBERED = 1_000_000
+_ENCODED_AT_ONCE = 10_000
 _SPACE = 0x20
 
 _TEXTS = "keys array<binary>, n_a array<long>, n_b array<long>, n_groups array<long>, digests array<string>"
@@ -60,6 +62,16 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return _starts(data, offsets, (data[1:] == _SPACE) & (data[:-1] != _SPACE))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the index of every value among them."""
+    found = pa.array(values).dictionary_encode()
+    kinds, index = found.dictionary.to_numpy(), found.indices.to_numpy()
+    order = np.argsort(kinds)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return kinds[order], place[index]
+
+
 class Vocabulary:
     """A tokenizer that remembers the ids of words, and the bytes of its tokens.
 
@@ -80,25 +92,29 @@ class Vocabulary:
         self.ids = np.zeros(0, np.int64)
 
     def _learn(self, words: np.ndarray, texts: list[str]) -> None:
-        found = self.encode_words(texts)
+        some = [self.encode_words(texts[i : i + _ENCODED_AT_ONCE]) for i in range(0, len(texts), _ENCODED_AT_ONCE)]
+        found = sum(some, [])
         n = np.array([len(ids) for ids in found], np.int64)
         self.at = np.concatenate([self.at, len(self.ids) + np.cumsum(n) - n])
         self.n = np.concatenate([self.n, n])
         self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.int64)])
-        merged = np.concatenate([self.words, words])
-        order = np.argsort(merged, kind="stable")
-        self.words = merged[order]
-        self.place = np.concatenate([self.place, np.arange(len(self.place), len(merged))])[order]
+        between = np.searchsorted(self.words, words)
+        self.place = np.insert(self.place, between, np.arange(len(self.place), len(self.place) + len(words)))
+        self.words = np.insert(self.words, between, words)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and how many each has."""
         starts = self.starts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        words, first, index = text.grouped(text.run_hashes(data, starts, ends))
+        words, index = distinct(text.run_hashes(data, starts, ends))
         if len(self.words) > _REMEMBERED:
             self.forget()
-        new = ~np.isin(words, self.words)
+        new = np.ones(len(words), bool)
+        if len(self.words):
+            new = self.words[np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)] != words
         if new.any():
+            first = np.empty(len(words), np.int64)
+            first[index] = np.arange(len(index))
             raw = data.tobytes()
             self._learn(words[new], [raw[starts[i] : ends[i]].decode() for i in first[new]])
         word = self.place[np.searchsorted(self.words, words)][index]
@@ -184,28 +200,34 @@ class Aligned:
         """``ends_*`` are offsets in the block at which tokens end, ``edges``
         those at which its texts start, and the length of the block."""
         self.a, self.b = a, b
-        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.group_a, self.group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        self.n_groups = np.diff(np.searchsorted(shared, edges, side="right"))
-        begins_a = np.concatenate([[0], ends_a[:-1]]).astype(np.int64)
-        first = np.searchsorted(ends_b, begins_a, side="right")
-        n = np.searchsorted(ends_b, ends_a, side="left") - first + 1
+        # For each offset, how many tokens and groups have ended there.
+        marks = np.zeros((2, edges[-1] + 1), bool)
+        marks[0, ends_a] = marks[1, ends_b] = True
+        ended_b, groups = np.cumsum(marks[1], dtype=np.int32), np.cumsum(marks[0] & marks[1], dtype=np.int32)
+        self.group_a, self.group_b = groups[ends_a - 1], groups[ends_b - 1]
+        self.n_groups = np.diff(groups[edges]).astype(np.int64)
+        first = ended_b[np.concatenate([[0], ends_a[:-1]])]
+        n = ended_b[ends_a - 1] - first + 1
         self.link_a, self.link_b = np.repeat(a, n), b[text.spread(first, n)]
-        before = np.concatenate([[0], np.cumsum(n)])
-        self.n_links = np.diff(before[np.searchsorted(ends_a, edges, side="right")])
-        self.groups_before = np.searchsorted(shared, edges, side="right")
+        self.token_edges = np.cumsum(marks[0], dtype=np.int32)[edges], ended_b[edges]
+        self.n_links = np.diff(np.concatenate([[0], np.cumsum(n)])[self.token_edges[0]])
 
     def digests(self, decimals: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[str]:
         """The sha256 of each text's groups, written as "a1,a2|b1;a3|b2,b3"."""
         written, starts, lengths = decimals
-        part = np.concatenate([2 * self.group_a, 2 * self.group_b + 1])
-        order = np.argsort(part, kind="stable")
-        ids, part = np.concatenate([self.a, self.b])[order], part[order]
-        out = written[text.spread(starts[ids], lengths[ids])]
-        ends = np.cumsum(lengths[ids])
-        last = np.flatnonzero(np.diff(part, append=-1))
-        out[ends[last] - 1] = np.where(part[last] % 2, ord(";"), ord("|"))
-        cuts = np.concatenate([[0], ends])[np.searchsorted(part, 2 * self.groups_before)]
+        n_groups = self.group_a[-1] + 1
+        until_a = np.cumsum(np.bincount(self.group_a, minlength=n_groups))
+        until_b = np.cumsum(np.bincount(self.group_b, minlength=n_groups))
+        # A token stands behind those of earlier groups, and b behind a.
+        ids = np.empty(len(self.a) + len(self.b), np.int64)
+        ids[np.arange(len(self.a)) + np.concatenate([[0], until_b])[self.group_a]] = self.a
+        ids[np.arange(len(self.b)) + until_a[self.group_b]] = self.b
+        length = lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        out = written[text.spread(starts[ids], length)]
+        out[ends[until_a + until_b] - 1] = ord(";")
+        out[ends[until_a + np.concatenate([[0], until_b[:-1]])] - 1] = ord("|")
+        cuts = ends[self.token_edges[0] + self.token_edges[1]]
         raw = out.tobytes()
         return [hashlib.sha256(raw[i : j - 1]).hexdigest() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
@@ -223,9 +245,8 @@ def _units(byte_level: str, pieces: str, unit_links: int):
         def packed() -> pa.RecordBatch:
             columns = [np.concatenate(c) if isinstance(c[0], np.ndarray) else sum(c, []) for c in zip(*held, strict=True)]
             keys, n_a, n_b, n_groups, digests, n_links, links, weights = columns
-            pairs, index = np.unique(links, return_inverse=True)
-            amounts = np.zeros(len(pairs), np.int64)
-            np.add.at(amounts, index, weights)
+            pairs, index = distinct(links)
+            amounts = np.bincount(index, weights).astype(np.int64)
             small = np.uint16 if len(pairs) <= 1 << 16 else np.uint32
             one = lambda values, kind: pa.array([values], pa.list_(kind))
             return pa.RecordBatch.from_arrays(
@@ -240,7 +261,7 @@ def _units(byte_level: str, pieces: str, unit_links: int):
                 names=["unit", "keys", "n_a", "n_b", "n_groups", "digests", "n_links", "pairs", "amounts", "links"],
             )
 
-        for rows, data, offsets in text.blocks(batches):
+        for rows, data, offsets in text.blocks(batches, size=_BLOCK_BYTES):
             data = np.insert(data, offsets[:-1], _SPACE)
             offsets = offsets + np.arange(len(offsets))
             sizes = np.diff(offsets)

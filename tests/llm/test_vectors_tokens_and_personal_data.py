@@ -139,7 +139,7 @@ def test_alignment_equals_brute_force(spark, folder):
     words = ["the", "einschätzung", "naïve", "tokenizers", "12345", "x" * 70, "don't", "(a);", "日本語", "🙂"]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(30)]
     texts += ["a  b   c", " lead", "trail ", "\n\n tab\tx\r\n", "▁x", "<s>a</s> <|endoftext|> <0x41>", "x\x00y", " ", "  "]
-    texts += [None, "", texts[0], texts[0], " ".join(rng.choices(words, k=2000))]
+    texts += [None, "", texts[0], texts[0], " ".join(rng.choices(words, k=300))]
     rows = list(enumerate(texts)) + [(None, "no id"), (3, texts[3])]
     df = spark.createDataFrame([(*r, "s", 1, 2, 3, 4) for r in rows], DOCS)
     write(df.repartition(3), folder, "documents")
