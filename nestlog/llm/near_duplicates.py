@@ -12,10 +12,12 @@ similarity of 0.75 the bands miss about five pairs in a million.
 
 Equal sets are treated as one document throughout. Small bands compare all
 their documents. In a band of more, mostly one large group of near copies, the documents
-that most others are near to are compared with all first. What they leave
-outside the largest component of the band is compared with the rest, a limited
-number of documents a round, until each band is one component or every pair of
-it that could join two components has been compared.
+that most others are near to are compared with all first. That leaves documents
+outside the largest component of the band. Most of them can't be similar to any
+of the rest, as too many of their shingles occur in their own component alone;
+those are set aside. The others are compared with what their shingles leave
+possible, each pair once, a limited number of documents a round, until each band
+is one component or every pair that could join two of them has been compared.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ PERCENT = 75
 SMALL_BAND = 24
 CENTRAL_PIVOTS = 4
 ROUND_PIVOTS = 256
+SIFTINGS = 2
 # The estimate has a standard error of at most 0.045; six of them are allowed.
 ESTIMATE_SLACK = 0.27
 
@@ -166,6 +169,34 @@ def _confirmed(percent: int):
     return run
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        sets = rows.column("shingles").to_pylist()
+        counts = [len(x) // 8 for x in sets]
+        columns = [np.repeat(rows.column(c).to_numpy(), counts) for c in ("doc", "component")]
+        shingles = np.frombuffer(b"".join(sets), np.int64)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(shingles)], names=["doc", "component", "shingle"])
+
+
+def _own_shingles(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each document occur in no other component: doc, own.
+
+    Of the documents that share such a shingle the first and the last count it,
+    so the number is never too high, and exact for components of up to two.
+    """
+    docs = named.select("doc", "component").distinct()
+    found = (
+        docs.join(sets, "doc")
+        .select("doc", "component", "shingles")
+        .mapInArrow(_each_shingle, "doc long, component long, shingle long")
+        .groupBy("shingle")
+        .agg(*(f(c).alias(f"{c}_{n}") for c in ("component", "doc") for n, f in (("lo", F.min), ("hi", F.max))))
+        .where("component_lo = component_hi")
+    )
+    holders = found.select(F.explode(F.array_distinct(F.array("doc_lo", "doc_hi"))).alias("doc"))
+    return docs.select("doc").join(holders.groupBy("doc").agg(F.count("*").alias("own")), "doc", "left").na.fill({"own": 0})
+
+
 def _beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """Each pair (u, v) with the table's columns for u and for v."""
     for side in ("u", "v"):
@@ -239,16 +270,31 @@ def near_duplicates(
         return _beside(likely, sets, "shingles").mapInArrow(_confirmed(percent), "u long, v long")
 
     groups = components(links(pairs))
-    left, done = many, pivots
-    while True:
-        # Bands whose documents are not yet one component.
-        named = (
-            left.join(done, (left.band == done.band) & (left.doc == done.pivot), "left_anti")
-            .join(groups, F.col("doc") == groups.node, "left")
-            .select("band", "doc", F.coalesce("component", "doc").alias("component"))
-        )
+
+    def divided(left: DataFrame) -> DataFrame:
+        """Bands whose documents are not yet one component."""
+        named = left.join(groups, F.col("doc") == groups.node, "left").drop("node")
+        named = named.withColumn("component", F.coalesce("component", "doc"))
         split = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        left = durable(named.join(split.select("band"), "band"))
+        return named.join(split.select("band"), "band")
+
+    sizes = firsts.groupBy("doc").agg(F.min("n").alias("n"))
+    left = many.join(sizes, "doc").select("band", "doc", "n")
+    for _ in range(SIFTINGS):
+        named = durable(divided(left))
+        if named.isEmpty():
+            left = named.drop("component")
+            break
+        least = named.join(named.groupBy("band").agg(F.min("n").alias("least")), "band")
+        least = least.groupBy("doc").agg(F.min("least").alias("least"))
+        own = _own_shingles(named, sets).join(least, "doc")
+        # The largest intersection with others against the smallest union.
+        possible = 100 * (F.col("n") - F.col("own")) >= percent * F.greatest(F.col("least") + F.col("own"), "n")
+        left = named.join(own, "doc").where(possible).select("band", "doc", "n", "own")
+    # A pair that shares several bands is compared in the first of them.
+    left = durable(left.join(left.groupBy("doc").agg(F.collect_set("band").alias("bands")), "doc"))
+    while not left.isEmpty():
+        left = durable(divided(left))
         if left.isEmpty():
             break
         parts = left.groupBy("band", "component").agg(F.count("*").alias("part"))
@@ -259,12 +305,18 @@ def near_duplicates(
             left.join(parts, ["band", "component"])
             .withColumn("place", F.row_number().over(smallest))
             .where(F.col("place") <= ROUND_PIVOTS)
-            .select("band", F.col("doc").alias("pivot"), F.col("component").alias("of"))
+            .select("band", *(F.col(c).alias(f"{c}_p") for c in ("doc", "n", "own", "bands", "component")))
+        )
+        shared = F.least(F.col("n") - F.col("own"), F.col("n_p") - F.col("own_p"))
+        pairs = left.join(pivots, "band").where(
+            (F.col("component") != F.col("component_p"))
+            & (100 * shared >= percent * (F.col("n") + F.col("n_p") - shared))
+            & (F.array_min(F.array_intersect("bands", "bands_p")) == F.col("band"))
         )
-        pairs = left.join(pivots, "band").where("component != of").select(*_pairs("doc", "pivot")).distinct()
         known = groups.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
-        groups = components(known.union(links(pairs)))
-        left, done = left.select("band", "doc"), pivots.select("band", "pivot")
+        groups = components(known.union(links(pairs.select(*_pairs("doc", "doc_p")).distinct())))
+        done = pivots.select("band", F.col("doc_p").alias("doc"))
+        left = left.drop("component").join(done, ["band", "doc"], "left_anti")
 
     of_class = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component")
