@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestlog.llm import text
+from nestlog.llm.rows import KEY, keyed
 
 WINDOW_WORDS = 13
 BITMAP_BITS = 25
@@ -163,6 +164,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    found = benchmark_hits(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents that are not contaminated, with all their columns.
+
+    Different texts with one doc_id are judged by themselves. Rows without a
+    doc_id are kept.
+    """
+    known = keyed(docs.where("doc_id IS NOT NULL"))
+    found = benchmark_hits(known.select(F.col(KEY).alias("doc_id"), "text"), benchmark).where("contaminated")
+    clean = known.join(found.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
+    return clean.union(docs.where("doc_id IS NULL"))

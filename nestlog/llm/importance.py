@@ -4,9 +4,9 @@ Two generative models of hashed word n-grams are counted, one over documents of
 known good quality (the target) and one over all documents (the raw text). The
 weight of a document is how much likelier it is under the target, brought to a
 length of 100 n-grams so that long documents aren't judged by their languages or
-subjects alone. The selection samples documents by weight without replacement:
-each gets the logarithm of its weight plus Gumbel noise as its key, and the
-largest keys are taken.
+subjects alone. The selection samples a given number of documents by weight,
+without replacement: each gets the logarithm of its weight plus Gumbel noise as
+its key, and the largest keys are taken.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from nestlog.llm import text
 from nestlog.llm.lineage import durable
+from nestlog.llm.rows import KEY, keyed
 
 BUCKET_BITS = 14
 # So many occurrences of each bucket are taken to be as frequent in both models.
 PRIOR = 10.0
 NORMAL_LENGTH = 100
-LEAST_LOG_WEIGHT = -20.0
+# The target model is learnt from so many documents at most.
+TARGET_DOCUMENTS = 20_000
 _REPEATED = np.uint64(0x5245504541544544)
 
 # Runs of word characters and runs of punctuation are words of their own.
@@ -81,14 +83,16 @@ def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     log_weight.
 
     ``docs`` needs doc_id and text; ``target`` lists in doc_id which of them
-    are of the target. All documents are counted. Null and empty texts have no
+    are of the target. The raw model counts all documents, the target model
+    at most 20,000 of those listed, drawn by a hash of their doc_id; so few ids
+    go to every task, and no text is shuffled. Null and empty texts have no
     features and the weight 1 (log 0). Without a target document all weights
-    are 1.
+    are 1. Repeated rows count each time; very long texts count whole.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = texts.join(
-        target.select(F.col("doc_id").cast("long"), F.lit(True).alias("target")).distinct(), "doc_id", "left"
-    ).withColumn("target", F.coalesce("target", F.lit(False)))
+    drawn = target.select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = drawn.limit(TARGET_DOCUMENTS).withColumn("target", F.lit(True))
+    marked = texts.join(F.broadcast(drawn), "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
     counted = (
         marked.mapInArrow(_counts, "bucket long, raw long, target long")
         .groupBy("bucket")
@@ -128,32 +132,33 @@ def _kth_largest(values: DataFrame, k: int, bins: int = 1024, few: int = 10_000)
     return low
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float | None = None, seed: int = 5) -> DataFrame:
-    """Sample documents by importance, without replacement.
+def sampled(weighed: DataFrame, k: int, seed: int = 5) -> DataFrame:
+    """Draw ``k`` rows without replacement, in proportion to their weights: adds
+    key (log_weight plus Gumbel noise) and selected.
 
-    Takes the same inputs as ``importance_weights`` and adds key (log weight
-    plus Gumbel noise) and selected. Weights over 1 count as 1, so that among
-    good documents none is preferred. ``share`` is the share of documents to
-    select; by default as many as have a log weight above -20, which is 0.8
-    times the likelihood for each n-gram. The noise depends on doc_id and ``seed``
-    alone, so reruns agree. Documents with equal keys are selected together.
+    The noise depends on doc_id and ``seed`` alone, so reruns agree, and rows
+    with equal doc_id and weight are selected together.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    weighed = durable(
-        importance_weights(docs, target).withColumn(
-            "key", F.least("log_weight", F.lit(0.0)) - F.log(-F.log(uniform))
-        )
-    )
-    if share is None:
-        k = weighed.where(F.col("log_weight") > LEAST_LOG_WEIGHT).count()
-    else:
-        k = round(share * weighed.count())
+    weighed = durable(weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
     least = _kth_largest(weighed, k) if k else float("inf")
     return weighed.withColumn("selected", F.col("key") >= least)
 
 
-def selected(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """The sampled documents, with all their columns. Rows without a doc_id
-    cannot be named in ``target`` and are kept."""
-    rejected = resample(docs.where("doc_id IS NOT NULL"), target).where("NOT selected").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 5) -> DataFrame:
+    """Sample ``share`` of the documents by importance: the columns of
+    ``importance_weights`` and ``sampled``."""
+    return sampled(importance_weights(docs, target), round(share * docs.count()), seed)
+
+
+def selected(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
+    """The sampled documents, with all their columns.
+
+    Different texts with one doc_id are judged by themselves, and none of them
+    counts as of the target. Rows without a doc_id are kept.
+    """
+    known = keyed(docs.where("doc_id IS NOT NULL"))
+    found = resample(known.select(F.col(KEY).alias("doc_id"), "text"), target, share)
+    rejected = found.where("NOT selected").select(F.col("doc_id").alias(KEY)).distinct()
+    left = known.join(rejected, KEY, "left_anti").select(docs.columns)
+    return left.union(docs.where("doc_id IS NULL"))

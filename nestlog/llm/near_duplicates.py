@@ -281,9 +281,9 @@ def near_duplicates(
     sizes = firsts.groupBy("doc").agg(F.min("n").alias("n"))
     left = many.join(sizes, "doc").select("band", "doc", "n")
     for _ in range(SIFTINGS):
-        named = durable(divided(left))
+        named = durable(divided(left.select("band", "doc", "n")))
         if named.isEmpty():
-            left = named.drop("component")
+            left = named.withColumn("own", F.lit(0)).drop("component")
             break
         least = named.join(named.groupBy("band").agg(F.min("n").alias("least")), "band")
         least = least.groupBy("doc").agg(F.min("least").alias("least"))

@@ -68,9 +68,17 @@ def good_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1").select("doc_id")
 
 
+def good_share(labels: DataFrame) -> float:
+    """The share of good documents among those with a label; all, if none has."""
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The importance weight of each document and whether it is selected."""
-    return importance.resample(_table(spark, sf_dir, "documents"), good_documents(_table(spark, sf_dir, "labels")))
+    """The importance weight of each document and whether it is sampled. As
+    many are as the labels say are good."""
+    labels = _table(spark, sf_dir, "labels")
+    return importance.resample(_table(spark, sf_dir, "documents"), good_documents(labels), good_share(labels))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

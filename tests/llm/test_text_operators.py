@@ -83,11 +83,10 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(21)} | {30: 30, 40: 30, 41: 30}
 
 
-@pytest.mark.parametrize("small_band", [near_duplicates.SMALL_BAND, 2])
-def test_near_duplicates(docs, no_docs, monkeypatch, small_band):
-    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+def near_duplicate_groups(texts):
+    """The shingle set and the group of each text, by comparing all pairs."""
     sets = {}
-    for i, t in enumerate(TEXTS):
+    for i, t in enumerate(texts):
         w = WORD.findall(low(t))
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
@@ -99,6 +98,31 @@ def test_near_duplicates(docs, no_docs, monkeypatch, small_band):
                     group[a] = group[b] = min(group[a], group[b])
         if group == before:
             break
+    return sets, group
+
+
+@pytest.mark.parametrize("round_pivots", [near_duplicates.ROUND_PIVOTS, 5])
+def test_a_large_group_of_near_copies(spark, monkeypatch, round_pivots):
+    monkeypatch.setattr(near_duplicates, "ROUND_PIVOTS", round_pivots)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(160):
+        changed = list(base)
+        for at in rng.sample(range(60), i % 5):
+            changed[at] = f"x{rng.randint(0, 500)}"
+        # Every tenth text has a copy of its own with one more change.
+        texts += [" ".join(changed)] + ([" ".join([*changed, "more"])] if i % 10 == 4 else [])
+    _, group = near_duplicate_groups(texts)
+    assert len(set(group.values())) > 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {i: r.component_id for i, r in by_id(near_duplicates.near_duplicates(docs)).items()} == group
+
+
+@pytest.mark.parametrize("small_band", [near_duplicates.SMALL_BAND, 2])
+def test_near_duplicates(docs, no_docs, monkeypatch, small_band):
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    sets, group = near_duplicate_groups(TEXTS)
     found = by_id(near_duplicates.near_duplicates(docs))
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets
@@ -265,10 +289,32 @@ def test_importance_selects_what_looks_like_the_target(spark, no_docs):
     good = [(i, " ".join(rng.choices(["the", "of", "river", "stone", "cold", "was"], k=50))) for i in range(200)]
     junk = [(i, "||| buy " * 40) for i in range(200, 230)]
     docs = spark.createDataFrame([*good, *junk, (300, None)], "doc_id long, text string")
-    found = by_id(importance.resample(docs, docs.where("doc_id < 80").select("doc_id")))
+    found = by_id(importance.resample(docs, docs.where("doc_id < 80").select("doc_id"), share=201 / 231))
     assert {i for i, r in found.items() if r.selected} == {i for i, _ in good} | {300}
     assert sum(r.selected for r in importance.resample(docs, docs.limit(0), share=0.5).collect()) == 116
-    assert importance.resample(no_docs, no_docs).count() == 0
+    assert importance.resample(no_docs, no_docs, share=0.5).count() == 0
+
+
+def test_documents_are_sampled_in_proportion_to_their_weights(spark):
+    weighed = spark.range(60_000).selectExpr("id AS doc_id", "ln(pow(2.0, id % 3)) AS log_weight")
+    drawn = importance.sampled(weighed, 1400).where("selected")
+    counts = {r["kind"]: r["count"] for r in drawn.groupBy((F.col("doc_id") % 3).alias("kind")).count().collect()}
+    assert sum(counts.values()) == 1400
+    assert all(abs(counts[k] - 200 * 2**k) < 60 for k in range(3)), counts
+
+
+def test_texts_that_share_a_doc_id_are_judged_by_themselves(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, "a clean text"), (1, passage), (2, passage), (None, passage), (3, None)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    left = decontamination.without_contaminated(docs, benchmark)
+    assert sorted(map(str, left.collect())) == sorted(map(str, [docs.collect()[i] for i in (0, 3, 4)]))
+    junk = [(i, "||| buy " * 40, "s") for i in range(200, 230)]
+    good = [(i, "the river was cold of stone " * 9, "s") for i in range(80)]
+    docs = spark.createDataFrame([*good, *junk, (300, good[0][1], "s"), (300, junk[0][1], "s")], docs.schema)
+    left = importance.selected(docs, docs.where("doc_id < 80").select("doc_id"), share=81 / 112)
+    assert left.count() == 81 and left.where("doc_id = 300").count() == 1
 
 
 def test_nearest_vectors_against_brute_force(spark):
