@@ -16,9 +16,10 @@ from nestlog.session import output_root
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those labelled as good."""
+    """Drop documents unlike those labelled as good. Rows without a doc_id stay,
+    and different texts with one doc_id are judged by themselves."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return importance.selected(docs, queries.good_documents(labels))
+    return importance.selected(docs, queries.good_documents(labels), queries.good_share(labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain benchmark passages."""
+    """Drop documents that contain benchmark passages. Rows without a doc_id
+    stay, and different texts with one doc_id are judged by themselves."""
     return decontamination.without_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
