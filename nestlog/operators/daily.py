@@ -83,18 +83,23 @@ def daily_night_share(e: DataFrame) -> DataFrame:
     )
 
 
-def _daily_rollup(e: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and start date with everything the headline figures
-    need: sleep rows, sleep time, night share and feed rows."""
+def day_measures() -> list[Column]:
+    """Everything the headline figures need of a day: sleep rows, sleep time,
+    night sleep time and feed rows. All can be added up."""
     sleep = is_type(SLEEP)
     night = sleep & (F.col("period") == "Night")
     d = F.col("duration_us")
-    return e.groupBy(*keys, "start_date").agg(
+    return [
         F.count(F.when(sleep, 1)).alias("sleeps"),
         F.sum(F.when(sleep, d)).alias("sleep_us"),
         F.sum(F.when(night, d)).alias("night_us"),
         F.count(F.when(is_type(FEED), 1)).alias("feeds"),
-    )
+    ]
+
+
+def _daily_rollup(e: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The measures of each group and start date."""
+    return e.groupBy(*keys, "start_date").agg(*day_measures())
 
 
 def _headline(over=lambda total: total) -> list[Column]:

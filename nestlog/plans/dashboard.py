@@ -29,7 +29,7 @@ from nestlog.operators import daily, enrich, growth, nights, timeline
 from nestlog.plans import ingest
 from nestlog.session import output_root
 from nestlog.sources import store
-from nestlog.sources.exports import read_activity_log
+from nestlog.sources.exports import RAW_SCHEMA, read_activity_log
 
 
 def _growth_measurements(e: DataFrame) -> DataFrame:
@@ -71,46 +71,34 @@ def _report_parts(e: DataFrame) -> dict[str, DataFrame]:
     return {name: fn(e) for name, fn in REPORTS.items()}
 
 
-def _check_counts(spark: SparkSession, version: store.Version, parts: dict[str, DataFrame]) -> None:
-    """Read back every written report and compare its row count."""
-    for name, df in parts.items():
-        written = spark.read.schema(df.schema).parquet(version.part(name)).count()
-        expected = df.count()
-        if written != expected:
-            raise RuntimeError(f"report {name}: wrote {written} rows, expected {expected}")
+def _write_reports(
+    spark: SparkSession, root: str, parts: dict[str, DataFrame], subjects: DataFrame, meta: dict
+) -> store.Version:
+    return store.commit_version(spark, f"{root}/reports", {**parts, SUBJECTS_PART: subjects}, meta=meta)
 
 
-def build_dashboard(
-    spark: SparkSession, raw: DataFrame, root: str, since_date=None
-) -> DataFrame:
-    """Full build from raw delivered lines; returns the headline metrics."""
+def _build_reports(spark: SparkSession, root: str, since_date) -> DataFrame:
+    """Every report for every subject of the stored log."""
     log_root = f"{root}/parsed_log"
-    ingest.write_base(spark, raw, log_root)
+    version = store.versions(spark, log_root)[-1].number
     parsed = ingest.read_parsed_log(spark, log_root)
     e = _materialize(spark, enrich.enrich(parsed, since_date), f"{root}/enriched")
-    parts = _report_parts(e)
-    subjects = parsed.select("subject_id").distinct()
-    version = store.commit_version(
-        spark,
-        f"{root}/reports",
-        {**parts, SUBJECTS_PART: subjects},
-        meta={
-            "kind": "base",
-            "since_date": None if since_date is None else str(since_date),
-            "log_version": store.versions(spark, log_root)[-1].number,
-        },
-    )
-    _check_counts(spark, version, parts)
+    since = None if since_date is None else str(since_date)
+    meta = {"kind": "base", "since_date": since, "log_version": version}
+    _write_reports(spark, root, _report_parts(e), parsed.select("subject_id").distinct(), meta)
     return read_report(spark, root, "headline_metrics")
 
 
+def build_dashboard(
+    spark: SparkSession, raw: DataFrame, root: str, since_date=None
+) -> DataFrame:
+    """Full build from raw delivered lines; returns the headline metrics."""
+    ingest.write_base(spark, raw, f"{root}/parsed_log")
+    return _build_reports(spark, root, since_date)
+
+
 def _report_chain(spark: SparkSession, root: str) -> list[store.Version]:
-    chain: list[store.Version] = []
-    for v in reversed(store.versions(spark, f"{root}/reports")):
-        chain.append(v)
-        if v.meta.get("kind") == "base":
-            break
-    return list(reversed(chain))
+    return store.chain(spark, f"{root}/reports")
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -136,14 +124,17 @@ def refresh_dashboard(spark: SparkSession, batch_raw: DataFrame, root: str) -> D
     subjects they touch; returns those subjects' headline metrics.
 
     Every version of the reports names the log version that it covers. A run
-    that stopped after merging its lines is thus made good by the next one.
+    that stopped after merging its lines is thus made good by the next one, and
+    so is a first build that stopped before its reports: they are then built
+    from the whole stored log.
     """
     log_root = f"{root}/parsed_log"
     chain = _report_chain(spark, root)
+    ingest.merge_batch(spark, batch_raw, log_root)
     if not chain:
-        return build_dashboard(spark, batch_raw, root)
+        touched = batch_raw.select("subject_id").distinct()
+        return _build_reports(spark, root, None).join(touched, "subject_id", "left_semi")
     since_date = chain[0].meta.get("since_date")
-    ingest.merge_batch(spark, batch_raw, log_root)
     covered = chain[-1].meta.get("log_version", 0)
     newer = [v for v in store.versions(spark, log_root) if v.number > covered]
     if not newer:
@@ -155,15 +146,45 @@ def refresh_dashboard(spark: SparkSession, batch_raw: DataFrame, root: str) -> D
     parsed = ingest.read_parsed_log(spark, log_root).join(touched, "subject_id", "left_semi")
     e = enrich.enrich(parsed, since_date)
     parts = _report_parts(e)
-    version = store.commit_version(
-        spark,
-        f"{root}/reports",
-        {**parts, SUBJECTS_PART: touched},
-        meta={"kind": "refresh", "log_version": newer[-1].number},
+    version = _write_reports(
+        spark, root, parts, touched, {"kind": "refresh", "log_version": newer[-1].number}
     )
     return spark.read.parquet(version.part("headline_metrics"))
 
 
+def erase_accounts(
+    spark: SparkSession, root: str, subjects: DataFrame, accounts: DataFrame
+) -> tuple[DataFrame, list[store.Version]]:
+    """Erase the children of some accounts from the stored log and all reports.
+
+    ``subjects`` maps subject_id to account_id; ``accounts`` lists account_id.
+    Every table gets a new version without the children, and what arrives for
+    them later stays out. Older versions are deleted if this process wrote them.
+    Returns the parsed log and the older versions still in place, which the
+    owner of the folder has to delete to complete the erasure. Running it again
+    changes nothing more.
+    """
+    children = subjects.join(accounts, "account_id", "left_semi").select("subject_id").distinct()
+    log_root, enriched_root, reports_root = (f"{root}/{name}" for name in ("parsed_log", "enriched", "reports"))
+    # Bring the reports up to date with the log, in case a refresh was stopped.
+    refresh_dashboard(spark, spark.createDataFrame([], RAW_SCHEMA), root)
+    older = [v for s in (log_root, enriched_root, reports_root, f"{root}/touched") for v in store.versions(spark, s)]
+    ingest.erase_subjects(spark, log_root, children)
+    erased = ingest.erased_subjects(spark, log_root)
+    chain = _report_chain(spark, root)
+    covered = spark.read.parquet(*(v.part(SUBJECTS_PART) for v in chain)).distinct()
+    _write_reports(
+        spark,
+        root,
+        {name: read_report(spark, root, name).join(erased, "subject_id", "left_anti") for name in REPORTS},
+        covered.join(erased, "subject_id", "left_anti"),
+        {**chain[0].meta, "log_version": store.latest(spark, log_root).number},
+    )
+    e = spark.read.parquet(store.latest(spark, enriched_root).part("rows"))
+    _materialize(spark, e.join(erased, "subject_id", "left_anti"), enriched_root)
+    return ingest.read_parsed_log(spark, log_root), store.retire(spark, older)
+
+
 def subject_dashboard(
     spark: SparkSession, folder: str, root: str | None = None, since_date=None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nestlog.operators import (
     daily,
     enrich,
+    feeds,
     forecast,
     growth,
     intervals,
@@ -144,6 +145,10 @@ def worst_days_stats(spark: SparkSession, folder: str, k: int = 10, since_date=N
     return nights.worst_days_stats(enriched(spark, folder, since_date), k)
 
 
+def last_feed_before_sleep(spark: SparkSession, folder: str, since_date=None) -> DataFrame:
+    return feeds.last_feed_before_sleep(enriched(spark, folder, since_date))
+
+
 def days_before_best_and_worst_nights(
     spark: SparkSession, folder: str, k: int = 10, since_date=None
 ) -> DataFrame:

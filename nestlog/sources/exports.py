@@ -54,6 +54,10 @@ PARSED_SCHEMA = (
     "ingested_at timestamp_ntz"
 )
 
+BAD_LINES_SCHEMA = (
+    "file_id bigint, line_no int, subject_id bigint, start_raw string, end_raw string, ingested_at timestamp_ntz"
+)
+
 RAW_SCHEMA = (
     "file_id bigint, line_no int, subject_id bigint, type string, start_raw string, "
     "end_raw string, start_condition string, start_location string, "
@@ -142,8 +146,23 @@ def line_table(raw: DataFrame, keep_notes: bool = True) -> DataFrame:
     )
 
 
-def _rejected_from(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("bad")).groupBy("file_id").agg(
+def bad_lines(raw: DataFrame) -> DataFrame:
+    """Lines with an unreadable time, each once: BAD_LINES_SCHEMA."""
+    return line_table(raw, keep_notes=False).filter(F.col("bad")).select(
+        "file_id", "line_no", "r.subject_id", "r.start_raw", "r.end_raw", "r.ingested_at"
+    )
+
+
+def rejected_exports(bad: DataFrame) -> DataFrame:
+    """One row per export from its unreadable lines, which may repeat.
+
+    Columns: file_id, subject_id, bad_lines (distinct line numbers),
+    first_bad_line, bad_start_raw, bad_end_raw (the text of the first bad line).
+    """
+    once = bad.groupBy("file_id", "line_no").agg(
+        F.min(F.struct("ingested_at", "subject_id", "start_raw", "end_raw")).alias("r")
+    )
+    return once.groupBy("file_id").agg(
         F.min(F.struct("line_no", "r.subject_id", "r.start_raw", "r.end_raw")).alias("first"),
         F.count(F.lit(1)).alias("bad_lines"),
     ).select(
@@ -157,12 +176,9 @@ def _rejected_from(lines: DataFrame) -> DataFrame:
 
 
 def rejected_files(raw: DataFrame) -> DataFrame:
-    """One row per export holding at least one unreadable time.
-
-    Columns: file_id, subject_id, bad_lines (distinct line numbers),
-    first_bad_line, bad_start_raw, bad_end_raw (the text of the first bad line).
-    """
-    return _rejected_from(line_table(raw))
+    """One row per export holding at least one unreadable time; columns as in
+    ``rejected_exports``."""
+    return rejected_exports(bad_lines(raw))
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fixtures import raw_df, raw_rows
 from nestlog.plans import dashboard, ingest
 from nestlog.sources import store
-from nestlog.sources.exports import load_parsed_log, read_activity_log
+from nestlog.sources.exports import load_parsed_log, read_activity_log, read_subjects, rejected_files
 
 
 def same(a, b):
@@ -75,3 +76,59 @@ def test_refresh_makes_good_a_run_that_stopped_after_the_merge(spark, data_root)
     dashboard.build_dashboard(spark, raw, full)
     for name in ("headline_metrics", "daily_sleep_hours"):
         assert same(dashboard.read_report(spark, root, name), dashboard.read_report(spark, full, name)), name
+
+
+def test_refresh_makes_good_a_first_build_that_stopped_before_its_reports(spark, data_root):
+    raw = read_activity_log(spark, os.path.join(data_root, "sf0.001"))
+    first, rest = split(raw)
+    root = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    ingest.write_base(spark, first, f"{root}/parsed_log")
+    touched = dashboard.refresh_dashboard(spark, rest, root)
+    assert touched.join(rest.select("subject_id"), "subject_id", "left_anti").isEmpty() and touched.count() > 0
+    full = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    dashboard.build_dashboard(spark, raw, full)
+    logs = [ingest.read_parsed_log(spark, f"{r}/parsed_log") for r in (root, full)]
+    assert same(*logs)
+    for name in ("headline_metrics", "best_days_stats"):
+        assert same(dashboard.read_report(spark, root, name), dashboard.read_report(spark, full, name)), name
+
+
+def test_bad_lines_of_several_batches_add_up(spark):
+    # Made-up lines with times that can't be read.
+    bad = lambda n: (n, "Feed", "noon", None, None, None, None)
+    good = (1, "Feed", "2024-03-02 07:00", None, None, None, None)
+    batches = [[good, bad(5)], [bad(2), bad(5)], [bad(9)]]
+    root = tempfile.mkdtemp(prefix="run-store-", dir="/tmp") + "/log"
+    for batch in batches:
+        ingest.merge_batch(spark, raw_df(spark, raw_rows(batch)), root)
+    want = rejected_files(raw_df(spark, raw_rows([line for b in batches for line in b])))
+    assert same(ingest.read_rejected(spark, root), want)
+    assert [(r.first_bad_line, r.bad_lines) for r in want.collect()] == [(2, 3)]
+    assert ingest.read_parsed_log(spark, root).isEmpty()
+
+
+def test_erased_accounts_leave_no_trace_and_stay_out(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    raw, subjects = read_activity_log(spark, folder), read_subjects(spark, folder)
+    first, rest = split(raw)
+    root = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    dashboard.build_dashboard(spark, first, root)
+    asked = subjects.where("subject_id % 5 = 0").select("account_id").union(spark.range(-1, 0)).distinct()
+    children = subjects.join(asked, "account_id", "left_semi").select("subject_id")
+    log, left = dashboard.erase_accounts(spark, root, subjects, asked)
+    assert left == []
+    before = load_parsed_log(spark, folder).join(children, "subject_id", "left_anti").select(log.columns)
+    dashboard.refresh_dashboard(spark, raw, root)
+    assert same(ingest.read_parsed_log(spark, f"{root}/parsed_log"), before)
+    full = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    dashboard.build_dashboard(spark, raw, full)
+    for name in ("headline_metrics", "best_days_timeline"):
+        others = dashboard.read_report(spark, full, name).join(children, "subject_id", "left_anti")
+        assert same(dashboard.read_report(spark, root, name), others), name
+    # No stored file outside the list of erasures names an erased child.
+    gone = {r.subject_id for r in children.collect()}
+    for path, _, names in os.walk(root):
+        if "/erased/" not in path and any(n.endswith(".parquet") for n in names):
+            stored = spark.read.option("recursiveFileLookup", True).parquet(path)
+            if "subject_id" in stored.columns:
+                assert not gone & {r.subject_id for r in stored.select("subject_id").distinct().collect()}, path

@@ -8,8 +8,9 @@ import datetime as dt
 import tempfile
 
 from fixtures import raw_df, raw_rows
+from nestlog.operators import daily, enrich
 from nestlog.sources.exports import parse_lines
-from nestlog.streaming import ingest, reports
+from nestlog.streaming import headline, ingest, reports
 
 T0 = dt.datetime(2024, 3, 5, 8, 0)
 
@@ -60,3 +61,36 @@ def test_stream_equals_batch_after_restart(spark):
         (dt.datetime(2024, 3, 2, 20), dt.datetime(2024, 3, 3, 6), 1),
         (dt.datetime(2024, 3, 3, 13), dt.datetime(2024, 3, 3, 15), 2),
     ]
+
+
+def test_headline_metrics_follow_the_stream_across_restarts(spark):
+    """After each delivery the table equals the batch report over all lines so
+    far: a late line moves the first day, and a bad one takes its export out."""
+    days = lambda first, last: [
+        sleep(i, f"2024-03-{d:02d} {h}:00", f"2024-03-{d:02d} {h + 1 + d % 3}:00")
+        for i, (d, h) in enumerate([(d, h) for d in range(first, last) for h in (1, 9, 19)], start=1)
+    ]
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    parts = [
+        raw_rows(days(5, 9), 1, 1, at(0)) + raw_rows(days(5, 9), 2, 2, at(0)),
+        raw_rows(days(9, 12), 3, 1, at(1)) + raw_rows(days(5, 9), 1, 1, at(1)),
+        raw_rows([sleep(1, "2024-02-20 10:00", "2024-02-20 12:00")], 4, 1, at(2)),
+        raw_rows([sleep(99, "noon", None)], 3, 1, at(3)),
+        raw_rows([sleep(99, "noon", None)], 2, 2, at(4)),
+    ]
+    scratch = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    src, out, root = f"{scratch}/src", f"{scratch}/out", f"{scratch}/headline"
+    for i in range(len(parts)):
+        raw_df(spark, parts[i]).coalesce(1).write.parquet(f"{src}/piece={i}")
+        gate = ingest.start_ingest(ingest.read_raw_stream(spark, src), out, f"{scratch}/gate", 1)
+        gate.processAllAvailable()
+        gate.stop()
+        q = headline.start_headline_metrics(
+            ingest.read_gated_stream(spark, out), root, f"{scratch}/metrics", 1, compact_every=2
+        )
+        q.processAllAvailable()
+        q.stop()
+        lines = parse_lines(raw_df(spark, [r for p in parts[: i + 1] for r in p]))
+        want = sorted(map(tuple, daily.headline_metrics(enrich.enrich(lines)).collect()))
+        assert sorted(map(tuple, headline.read_headline_metrics(spark, root).collect())) == want, i
+    assert [r[0] for r in want] == [1]
