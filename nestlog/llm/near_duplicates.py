@@ -39,7 +39,7 @@ MANTISSA_BITS = 10
 SHINGLE_WORDS = 5
 PERCENT = 75
 SMALL_BAND = 24
-CENTRAL_PIVOTS = 4
+CENTRAL_PIVOTS = 1
 ROUND_PIVOTS = 256
 SIFTINGS = 2
 # The estimate has a standard error of at most 0.045; six of them are allowed.
@@ -245,7 +245,8 @@ def near_duplicates(
         .select(*_pairs("doc", "other"))
     )
     many = members.where(F.col("size") > SMALL_BAND).select("band", "doc").distinct()
-    # The document that most others share bands with is likely their origin.
+    # The document that most others share bands with is likely their origin. What
+    # it doesn't link is left to the siftings, which compare no pairs.
     central = members.groupBy("doc").agg(F.sum("size").alias("near"))
     nearest = Window.partitionBy("band").orderBy(F.desc("near"), "doc")
     pivots = durable(
