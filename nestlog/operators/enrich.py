@@ -108,19 +108,27 @@ def trim_log(log: DataFrame, keys: Sequence[str] = ("subject_id",)) -> DataFrame
     )
 
 
-def add_enrichment(log: DataFrame) -> DataFrame:
+def add_enrichment(log: DataFrame, night_rule: str = "forward") -> DataFrame:
     """Add dates, duration, midpoint, times of day, period and night label.
 
     ``period`` is 'Night' when the midpoint hour is >= 18 or < 6 and 'Day'
     otherwise, including rows with no end. ``night_day`` is the start date for
-    rows starting at 18:00 or later and the next date for all others.
+    rows starting at 18:00 or later and the next date for all others. With the
+    ``night_rule`` "evening" it is the evening that the night began: the date six
+    hours before the midpoint, or before the start of a row without an end.
     """
+    if night_rule not in ("forward", "evening"):
+        raise ValueError(f"unknown night rule: {night_rule}")
     start, end = F.col("start_ts"), F.col("end_ts")
     duration = us_between(start, end)
     mid = F.timestamp_add("MICROSECOND", F.floor(duration / 2), start)
     mid_hour = F.hour(mid)
     start_date = start.cast("date")
     night = (mid_hour >= NIGHT_START_HOUR) | (mid_hour < NIGHT_END_HOUR)
+    if night_rule == "evening":
+        night_day = F.timestamp_add("HOUR", F.lit(-NIGHT_END_HOUR), F.coalesce(mid, start)).cast("date")
+    else:
+        night_day = F.when(F.hour(start) >= NIGHT_START_HOUR, start_date).otherwise(F.date_add(start_date, 1))
     return log.withColumns(
         {
             "start_date": start_date,
@@ -130,9 +138,7 @@ def add_enrichment(log: DataFrame) -> DataFrame:
             "start_sec": seconds_of_day(start),
             "end_sec": seconds_of_day(end),
             "period": F.when(end.isNotNull() & night, F.lit("Night")).otherwise(F.lit("Day")),
-            "night_day": F.when(F.hour(start) >= NIGHT_START_HOUR, start_date).otherwise(
-                F.date_add(start_date, 1)
-            ),
+            "night_day": night_day,
             "night_start_ts": F.make_timestamp_ntz(
                 F.year(start), F.month(start), F.dayofmonth(start),
                 F.lit(NIGHT_START_HOUR), F.lit(0), F.lit(0),
@@ -152,6 +158,7 @@ def enrich(
     log: DataFrame,
     since_date=None,
     keys: Sequence[str] = ("subject_id",),
+    night_rule: str = "forward",
 ) -> DataFrame:
     """The enriched log E from the parsed log P.
 
@@ -160,7 +167,7 @@ def enrich(
     overlaps and negative durations stay as they are.
     """
     trimmed = trim_log(log, keys)
-    return since(add_enrichment(trimmed), since_date).select(*ENRICHED_COLUMNS)
+    return since(add_enrichment(trimmed, night_rule), since_date).select(*ENRICHED_COLUMNS)
 
 
 def first_logged_date(enriched: DataFrame) -> DataFrame:
