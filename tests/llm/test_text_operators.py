@@ -31,6 +31,7 @@ from nestlog.llm import (
     toxicity,
 )
 from nestlog.llm.graph import components
+from nestlog.llm.lineage import durable
 from nestlog.llm.queries import byte_bpe
 
 SCHEMA = "doc_id long, text string, source string, words string, key long, band long"
@@ -387,3 +388,11 @@ def test_texts_that_share_a_doc_id_or_have_none_are_kept(spark):
         found = stage(df)
         assert found.columns == df.columns
         assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == sorted({(i or 0, t) for i, t in texts})
+
+
+def test_stored_rows_are_whole_and_leave_the_session_as_it_was(spark, docs):
+    before = spark.conf.getAll
+    counted = docs.groupBy("source").count()
+    stored = durable(counted)
+    assert sorted(stored.collect(), key=str) == sorted(counted.collect(), key=str)
+    assert spark.conf.getAll == before
