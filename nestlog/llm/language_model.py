@@ -28,7 +28,7 @@ from nestlog.llm import text
 from nestlog.llm.lineage import durable
 
 ORDER = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
 _BLOCKS = "block long, docs binary, lengths binary, learn binary, words binary, tokens binary"
@@ -41,14 +41,15 @@ _CONTINUED, _ONCE, _TWICE, _OFTEN, _FOLLOWED, _SEEN = range(6)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Length and compressed bytes of an array of small integers."""
-    raw = np.ascontiguousarray(values, np.int32).tobytes()
+    """Length and compressed bytes of an array of small integers. All lowest
+    bytes come first, then all second ones, as most of the others are 0."""
+    raw = np.ascontiguousarray(values, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, columns: int = 1) -> np.ndarray:
     raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.frombuffer(raw, np.int32).reshape(columns, -1)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.int32).reshape(columns, -1)
 
 
 def _to_blocks(order: int, size: int):

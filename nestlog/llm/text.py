@@ -153,10 +153,23 @@ def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
 
 
 def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, where each is found, and the index of every
-    value among them."""
-    order = np.argsort(values)
+    """The sorted distinct values, where each is found first, and the index of
+    every value among them."""
+    # The high bits of a value and its place share one number, which sorts
+    # faster than an index does. Values that differ only in the other bits are
+    # put in order afterwards.
+    low = np.uint64((1 << max(len(values) - 1, 1).bit_length()) - 1)
+    placed = np.sort((values & ~low) | np.arange(len(values), dtype=np.uint64))
+    order = (placed & low).astype(np.int64)
     in_order = values[order]
+    done = 0
+    for at in np.flatnonzero(in_order[1:] < in_order[:-1]):
+        if at >= done:
+            begin = np.searchsorted(placed, placed[at] & ~low)
+            done = np.searchsorted(placed, placed[at] | low, side="right")
+            part = order[begin:done]
+            order[begin:done] = part[np.argsort(values[part], kind="stable")]
+            in_order[begin:done] = values[order[begin:done]]
     new = np.ones(len(values), bool)
     new[1:] = in_order[1:] != in_order[:-1]
     index = np.empty(len(values), np.int64)

@@ -27,6 +27,7 @@ from nestlog.llm import (
     neighbours,
     quotations,
     repeated_text,
+    text,
     token_files,
     toxicity,
 )
@@ -396,3 +397,11 @@ def test_stored_rows_are_whole_and_leave_the_session_as_it_was(spark, docs):
     stored = durable(counted)
     assert sorted(stored.collect(), key=str) == sorted(counted.collect(), key=str)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 1000])
+def test_grouping_equals_numpys(n):
+    # Many values differ only in their lowest bits.
+    values = np.random.default_rng(n).choice(np.array([0, 1, 2, 3, 1 << 40, (1 << 64) - 1, (1 << 64) - 2], np.uint64), n)
+    for found, expected in zip(text.grouped(values), np.unique(values, return_index=True, return_inverse=True), strict=True):
+        assert (found == expected).all()
