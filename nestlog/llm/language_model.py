@@ -52,6 +52,19 @@ def _unpack(data: bytes, columns: int = 1) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.int32).reshape(columns, -1)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Length and compressed bytes of sorted keys. The steps from key to key
+    have few high bits, which come apart from the others."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(steps).to_bytes(8, "little") + pa.compress(steps, codec="zstd", asbytes=True)
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    steps = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def _to_blocks(order: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -126,7 +139,7 @@ def _ask(block: int, keys: np.ndarray, counts: np.ndarray, shard_bits: int) -> p
         [
             pa.array([s for s, _, _ in parts], pa.int32()),
             pa.array([block] * len(parts), pa.int64()),
-            pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            pa.array([_pack_keys(keys[a:b]) for _, a, b in parts], pa.binary()),
             pa.array([_pack(counts[:, a:b]) for _, a, b in parts], pa.binary()),
         ],
         names=["shard", "block", "keys", "counts"],
@@ -149,8 +162,8 @@ def _merged(columns: int):
     """Sum the counts of equal keys of a shard and answer every block."""
 
     def answer(shard: int, rows: list[dict]) -> pa.RecordBatch:
-        sizes = [len(r["keys"]) // 8 for r in rows]
-        keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
+        sent = [_unpack_keys(r["keys"]) for r in rows]
+        sizes, keys = [len(k) for k in sent], np.concatenate(sent)
         counts = np.concatenate([_unpack(r["counts"], columns) for r in rows], axis=1)
         distinct, first, at = text.grouped(keys)
         totals = np.stack([np.bincount(at, weights=c, minlength=len(distinct)) for c in counts]).astype(np.int64)
