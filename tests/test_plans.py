@@ -29,6 +29,14 @@ def test_reports_run_without_python_and_skip_notes(spark, data_root, name):
     assert scans and not any("notes" in line for line in scans)
 
 
+def test_rejecting_exports_moves_no_lines(spark, data_root):
+    """Lines are exchanged for the trimming bounds and for the report only, and
+    their times are not taken apart by a regular expression for each field."""
+    text = plan_text(reports.daily_sleep_hours(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("REPARTITION_BY_COL") == 2
+    assert "split(" not in text
+
+
 def test_whole_log_metrics_equal_a_single_subject(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     whole = reports.whole_log_headline_metrics(spark, folder).collect()
