@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pandas as pd
 from fixtures import raw_df, raw_rows
 from nestlog.operators import daily, enrich
 from nestlog.sources.exports import parse_lines
@@ -63,6 +64,29 @@ def test_stream_equals_batch_after_restart(spark):
     ]
 
 
+class Stored:
+    """State of one group between calls of the gate."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_gate_takes_several_exports_in_one_call():
+    lines = lambda *numbers: pd.DataFrame(
+        [{**dict.fromkeys(ingest._GATE_IN), "file_id": f, "line_no": n, "subject_id": 1, "ingested_us": at, "bad": False}
+         for f, n, at in numbers]
+    )
+    gate, state = ingest._make_gate(), Stored()
+    let_through = lambda batch: [
+        (r.file_id, r.line_no, r.ingested_us) for found in gate((0,), iter([batch]), state) for r in found.itertuples()
+    ]
+    assert let_through(lines((7, 1, 5), (2**62 + 1, 1, 6), (7, 2, 5), (7, 1, 4))) == [(7, 1, 4), (7, 2, 5), (2**62 + 1, 1, 6)]
+    assert let_through(lines((2**62 + 1, 2, 8), (7, 2, 8), (2**62 + 1, 1, 8), (7, 3, 8))) == [(7, 3, 8), (2**62 + 1, 2, 8)]
+    assert let_through(lines((7, 3, 9), (2**62 + 1, 2, 9))) == []
+
+
 def test_headline_metrics_follow_the_stream_across_restarts(spark):
     """After each delivery the table equals the batch report over all lines so
     far: a late line moves the first day, and a bad one takes its export out."""
