@@ -37,6 +37,13 @@ def test_rejecting_exports_moves_no_lines(spark, data_root):
     assert "split(" not in text
 
 
+def test_hours_asleep_take_no_times_apart(spark, data_root):
+    """Above the generator, which gives a row for each hour, are only numbers."""
+    text = plan_text(reports.sleep_minutes_by_hour(spark, os.path.join(data_root, "sf0.001")))
+    above, generator, _ = text.partition("Generate explode")
+    assert generator and "secondwithfraction" not in above
+
+
 def test_whole_log_metrics_equal_a_single_subject(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     whole = reports.whole_log_headline_metrics(spark, folder).collect()
