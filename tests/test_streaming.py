@@ -64,6 +64,22 @@ def test_stream_equals_batch_after_restart(spark):
     ]
 
 
+def test_gate_keeps_no_more_state_partitions_than_cores(spark):
+    scratch = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    raw_df(spark, deliveries()[0]).write.parquet(f"{scratch}/src/piece=0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        q = ingest.start_ingest(ingest.read_raw_stream(spark, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/ckpt", 1)
+        q.processAllAvailable()
+        state = next(p for p in q.recentProgress if p.numInputRows).stateOperators[0]
+        q.stop()
+        assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 class Stored:
     """State of one group between calls of the gate."""
 
