@@ -37,6 +37,18 @@ def test_rejecting_exports_moves_no_lines(spark, data_root):
     assert "split(" not in text
 
 
+def test_trimming_and_rejection_exchange_no_lines(spark, data_root):
+    """However large the log is, lines meet the lists of exports and the bounds of
+    each subject where they are read."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan_text(reports.enriched(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_hours_asleep_take_no_times_apart(spark, data_root):
     """Above the generator, which gives a row for each hour, are only numbers."""
     text = plan_text(reports.sleep_minutes_by_hour(spark, os.path.join(data_root, "sf0.001")))
