@@ -134,3 +134,25 @@ def test_headline_metrics_follow_the_stream_across_restarts(spark):
         want = sorted(map(tuple, daily.headline_metrics(enrich.enrich(lines)).collect()))
         assert sorted(map(tuple, headline.read_headline_metrics(spark, root).collect())) == want, i
     assert [r[0] for r in want] == [1]
+
+
+def test_report_finds_the_touched_keys_of_a_batch_once(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    raw_df(spark, deliveries()[0]).write.parquet(f"{scratch}/src/piece=0")
+    gate = ingest.start_ingest(ingest.read_raw_stream(spark, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/gate", 1)
+    gate.processAllAvailable()
+    gate.stop()
+    commit, seen = reports.store.commit_delta, []
+
+    def watched(session, root, rows, covered, **options):
+        seen.append((covered, covered.storageLevel.useMemory))
+        return commit(session, root, rows, covered, **options)
+
+    monkeypatch.setattr(reports.store, "commit_delta", watched)
+    stream = ingest.read_gated_stream(spark, f"{scratch}/out")
+    q = reports.start_report("daily_sleep_totals", stream, f"{scratch}/out", f"{scratch}/table", f"{scratch}/ckpt", 1)
+    q.processAllAvailable()
+    q.stop()
+    assert [kept for _, kept in seen] == [True]
+    assert not seen[0][0].storageLevel.useMemory
+    assert reports.read_report(spark, "daily_sleep_totals", f"{scratch}/table").count() == 3
