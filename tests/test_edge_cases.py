@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import raw_df, raw_rows
 from nestlog.operators import daily, enrich, growth, intervals, nights, quality, timeline
-from nestlog.sources.exports import parse_lines, validate_exports
+from nestlog.sources.exports import export_flags, parse_lines, validate_exports
 
 D = dt.date
 
@@ -189,3 +189,17 @@ def test_label_variants_skip_unknown_labels(spark):
 def test_a_time_followed_by_a_line_break_is_unreadable(spark):
     lines = [sleep(1, "2024-03-02 09:05\n", None)]
     assert parse_lines(raw_df(spark, raw_rows(lines))).count() == 0
+
+
+def test_redelivered_and_unreadable_exports_are_found_by_block_of_lines(spark):
+    line = lambda n, start="2024-03-02 08:00": (n, "Feed", start, None, None, None, None)
+    at = dt.datetime(2024, 3, 5, 8)
+    numbers = {1: [0, 1, 63, 64, 65, 128], 2: [7, 71, 7], 3: [-1, 63, -65], 4: [-1, -1], 5: [500]}
+    rows = [r for f, found in numbers.items() for r in raw_rows([line(n) for n in found], f, 1, at)]
+    # An unreadable time made up for the test.
+    rows += raw_rows([line(1, "noon"), line(2), line(2)], 6, 1, at)
+    flags = export_flags(raw_df(spark, rows))
+    found = {r.file_id: (r.bad, r.redelivered) for r in flags.collect()}
+    assert found == {
+        1: (False, False), 2: (False, True), 3: (False, False), 4: (False, True), 5: (False, False), 6: (True, True)
+    }
