@@ -49,6 +49,14 @@ def test_trimming_and_rejection_exchange_no_lines(spark, data_root):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+@pytest.mark.parametrize("name", ["nightly_mean_sleep", "overlapping_sleeps", "feed_intervals"])
+def test_filters_parse_no_times(spark, data_root, name):
+    """A filter on a time reads the parsed column, wherever Spark moves it."""
+    text = plan_text(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001")))
+    filters = [line for line in text.splitlines() if "Filter " in line]
+    assert filters and not any("try_cast" in line for line in filters)
+
+
 def test_hours_asleep_take_no_times_apart(spark, data_root):
     """Above the generator, which gives a row for each hour, are only numbers."""
     text = plan_text(reports.sleep_minutes_by_hour(spark, os.path.join(data_root, "sf0.001")))
