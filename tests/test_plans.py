@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestlog.operators import daily, enrich
 from nestlog.plans import reports
+from nestlog.sources import exports
 
 
 def plan_text(df) -> str:
@@ -37,6 +38,13 @@ def test_rejecting_exports_moves_no_lines(spark, data_root):
     assert "split(" not in text
 
 
+def test_unreadable_lines_are_sought_in_rejected_exports(spark, data_root):
+    """Lines of other exports are left out before the exchange."""
+    raw = exports.read_activity_log(spark, os.path.join(data_root, "sf0.001"))
+    _, exchange, below = plan_text(exports.bad_lines(raw)).partition("REPARTITION_BY_COL")
+    assert exchange and "LeftSemi" in below
+
+
 def test_trimming_and_rejection_exchange_no_lines(spark, data_root):
     """However large the log is, lines meet the lists of exports and the bounds of
     each subject where they are read."""
